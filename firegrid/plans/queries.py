@@ -16,7 +16,10 @@ from firegrid.functions import geometry as G
 from firegrid.operators import audits, nearest, spatial, stations, zonal
 from firegrid.operators.raster import clip_raster as _clip_raster
 from firegrid.plans.dataset import FireSpreadDataset
-from firegrid.sources.tables import Tables
+from firegrid.session import scratch_path
+from firegrid.sources.tables import Tables, table_path
+from firegrid.streaming import detections as stream_fire
+from firegrid.streaming import weather as stream_weather
 
 # The range-query box of the original point-by-region example:
 # xmin, ymin, xmax, ymax in degrees (longitude, latitude).
@@ -324,3 +327,46 @@ def monthly_fire_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_burning_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.approx_cells_per_year(_ds(spark, tables_dir).burning_cell_days)
+
+
+# --- streaming -------------------------------------------------------------------
+# Each call runs the stream over everything in the detection (or observation) table
+# until it is caught up, in a fresh folder below the checkpoint root, then returns the
+# resulting table. Running the same stream again against the same folders resumes from
+# its checkpoint.
+
+def detections_stream_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detections tagged with their cells as they arrive (exactly-once file sink)."""
+    run = scratch_path(spark, "detections_stream_to_cells")
+    stream_fire.tag_stream(spark, table_path(tables_dir, "fire_detections"),
+                           Tables(spark, tables_dir).grid_cells, f"{run}/table",
+                           f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/table")
+
+
+def daily_fire_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean FRP per cell and day, maintained by key as detections arrive."""
+    run = scratch_path(spark, "daily_fire_stream")
+    stream_fire.daily_fire_stream(spark, table_path(tables_dir, "fire_detections"),
+                                  Tables(spark, tables_dir).grid_cells, f"{run}/table",
+                                  f"{run}/checkpoint")
+    return stream_fire.read_daily_table(spark, f"{run}/table")
+
+
+def fire_spread_pairs_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-day spread labels, revised as later detections arrive."""
+    run = scratch_path(spark, "fire_spread_pairs_stream")
+    ds = _ds(spark, tables_dir)
+    stream_fire.spread_pairs_stream(spark, table_path(tables_dir, "fire_detections"),
+                                    ds.cells, ds.neighbours, ds.cells_with_pixels,
+                                    f"{run}/table", f"{run}/checkpoint")
+    return stream_fire.read_pairs_table(spark, f"{run}/table")
+
+
+def observations_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station-day weather history merged by key from a stream of daily rows."""
+    run = scratch_path(spark, "observations_stream_upsert")
+    stream_weather.observations_upsert_stream(
+        spark, table_path(tables_dir, "daily_observations"), f"{run}/table",
+        f"{run}/checkpoint")
+    return stream_weather.read_history(spark, f"{run}/table")

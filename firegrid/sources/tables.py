@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +20,30 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.SOURCE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def stream_source(path: str) -> tuple[str, str | None]:
+    """Where a streaming file source should look for ``path``: ``(folder, name filter)``.
+
+    Streaming file sources watch folders. A table stored as one local file is watched
+    through its folder with a filter on its file name; any other path (a folder, or a
+    storage URI, where tables are folders of part files) is watched as it is.
+    """
+    if "://" not in path and os.path.isfile(path):
+        return os.path.dirname(os.path.abspath(path)), os.path.basename(path)
+    return path, None
+
+
+def read_stream(spark: SparkSession, path: str, schema: T.StructType,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files under ``path`` as a stream with an explicit schema, oldest first."""
+    folder, name = stream_source(path)
+    reader = spark.readStream.schema(schema)
+    if name:
+        reader = reader.option("pathGlobFilter", name)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
+
+
 class Tables:
     """Lazy accessors for the source tables of one folder."""
 
