@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,13 +48,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory). Jobs that
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory); a local
+    session without either gets a fresh folder on the machine's disk. Jobs that
     keep streaming state or cut lineage write below it, so it must be storage that every
     executor and the driver can reach.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # One machine: its own disk is shared by the driver and every task.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="firegrid-checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "

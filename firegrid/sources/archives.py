@@ -1,0 +1,50 @@
+"""Zip archives as a table of their members, unpacked on executors.
+
+Downloads of land rasters arrive as zip archives holding the GeoTIFF payload next to
+metadata files. ``extract_archives`` lists every member of every archive and keeps the
+bytes of the members whose name matches ``keep`` (the raster payload); other members are
+listed with null content. Each archive is opened by the task that reads it; nothing
+passes through the driver.
+"""
+
+from __future__ import annotations
+
+import fnmatch
+import io
+import zipfile
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+
+MEMBER_SCHEMA = "archive string, member string, size long, kept boolean, content binary"
+
+
+def _members(keep: str):
+    def unpack(batches):
+        for batch in batches:
+            rows = []
+            for path, content in zip(batch["path"], batch["content"]):
+                with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                    for info in archive.infolist():
+                        if info.is_dir():
+                            continue
+                        kept = fnmatch.fnmatch(info.filename.rsplit("/", 1)[-1], keep)
+                        rows.append((path, info.filename, info.file_size, kept,
+                                     archive.read(info) if kept else None))
+            yield pd.DataFrame(rows, columns=["archive", "member", "size", "kept",
+                                              "content"])
+    return unpack
+
+
+def extract_archives(spark: SparkSession, path: str, keep: str = "*.tif",
+                     archives: str = "*.zip") -> DataFrame:
+    """One row per member of the archives below ``path``; ``content`` holds the bytes
+    of members matching ``keep`` and is null for the rest."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", archives)
+             .option("recursiveFileLookup", "true").load(path).select("path", "content"))
+    return files.mapInPandas(_members(keep), MEMBER_SCHEMA)
+
+
+def raster_members(members: DataFrame) -> DataFrame:
+    """The kept payloads only: ``(archive, member, content)``."""
+    return members.filter("kept").select("archive", "member", "content")

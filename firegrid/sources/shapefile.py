@@ -1,0 +1,149 @@
+"""Zipped polygon shapefiles as rows of WKT geometry and attributes.
+
+Each zip archive may hold one or more layers (``name.shp`` with its ``name.dbf``). The
+task that reads an archive decodes its records: polygons become ``POLYGON`` or
+``MULTIPOLYGON`` WKT (clockwise rings are shells; a counter-clockwise ring is a hole of
+the shell that contains it), points become ``POINT``, null shapes stay null. Attribute
+values come from the dBASE table as trimmed text in a map, and
+``attribute_columns`` casts the ones a job needs to typed columns. The shapefile format
+caps a layer at 2 GB, so one archive per task stays bounded.
+"""
+
+from __future__ import annotations
+
+import io
+import struct
+import zipfile
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+FEATURE_SCHEMA = ("archive string, layer string, record int, shape_type int, "
+                  "geometry string, attributes map<string,string>")
+
+# Shape type codes of the shapefile specification.
+NULL_SHAPE, POINT, POLYGON, POLYGON_Z, POLYGON_M = 0, 1, 5, 15, 25
+POLYGON_TYPES = (POLYGON, POLYGON_Z, POLYGON_M)
+
+
+def _num(v: float) -> str:
+    text = repr(float(v))
+    return text[:-2] if text.endswith(".0") else text
+
+
+def _ring_text(ring: np.ndarray) -> str:
+    return "(" + ", ".join(f"{_num(x)} {_num(y)}" for x, y in ring) + ")"
+
+
+def _signed_area(ring: np.ndarray) -> float:
+    x, y = ring[:, 0], ring[:, 1]
+    return 0.5 * float(np.dot(x[:-1], y[1:]) - np.dot(x[1:], y[:-1]))
+
+
+def _contains(ring: np.ndarray, x: float, y: float) -> bool:
+    inside = False
+    for (ax, ay), (bx, by) in zip(ring[:-1], ring[1:]):
+        if (ay > y) != (by > y) and x < ax + (y - ay) * (bx - ax) / (by - ay):
+            inside = not inside
+    return inside
+
+
+def polygon_wkt(rings: list[np.ndarray]) -> str:
+    """Shapefile rings -> WKT, grouping holes with the shell that contains them."""
+    shells: list[list[np.ndarray]] = []
+    holes = []
+    for ring in rings:
+        (shells.append([ring]) if _signed_area(ring) <= 0 else holes.append(ring))
+    if not shells:
+        shells, holes = [[r] for r in holes], []
+    for hole in holes:
+        x, y = hole[0]
+        owner = next((s for s in shells if _contains(s[0], x, y)), shells[-1])
+        owner.append(hole)
+    parts = ["(" + ", ".join(_ring_text(r) for r in shell) + ")" for shell in shells]
+    if len(parts) == 1:
+        return "POLYGON " + parts[0]
+    return "MULTIPOLYGON (" + ", ".join(parts) + ")"
+
+
+def read_shapes(data: bytes) -> list[tuple[int, str | None]]:
+    """All records of a ``.shp`` file as ``(shape type, WKT or None)``."""
+    out = []
+    pos = 100
+    while pos + 8 <= len(data):
+        _, words = struct.unpack(">ii", data[pos:pos + 8])
+        body = data[pos + 8:pos + 8 + 2 * words]
+        pos += 8 + 2 * words
+        (kind,) = struct.unpack("<i", body[:4])
+        if kind in POLYGON_TYPES:
+            n_parts, n_points = struct.unpack("<ii", body[36:44])
+            parts = list(struct.unpack(f"<{n_parts}i", body[44:44 + 4 * n_parts]))
+            start = 44 + 4 * n_parts
+            pts = np.frombuffer(body[start:start + 16 * n_points], "<f8").reshape(-1, 2)
+            bounds = parts + [n_points]
+            rings = [pts[bounds[i]:bounds[i + 1]] for i in range(n_parts)]
+            out.append((kind, polygon_wkt(rings)))
+        elif kind == POINT:
+            x, y = struct.unpack("<dd", body[4:20])
+            out.append((kind, f"POINT ({_num(x)} {_num(y)})"))
+        else:
+            out.append((kind, None))
+    return out
+
+
+def read_dbf(data: bytes, encoding: str = "latin-1") -> list[dict[str, str] | None]:
+    """Records of a dBASE table as text maps; deleted records give None."""
+    n, header, size = struct.unpack("<IHH", data[4:12])
+    fields, pos = [], 32
+    while data[pos] != 0x0D:
+        name = data[pos:pos + 11].split(b"\0", 1)[0].decode(encoding)
+        fields.append((name, data[pos + 16]))
+        pos += 32
+    rows = []
+    for i in range(n):
+        rec = data[header + i * size:header + (i + 1) * size]
+        if rec[:1] == b"*":
+            rows.append(None)
+            continue
+        values, at = {}, 1
+        for name, width in fields:
+            values[name] = rec[at:at + width].decode(encoding).strip()
+            at += width
+        rows.append(values)
+    return rows
+
+
+def _decode(batches):
+    for batch in batches:
+        rows = []
+        for path, content in zip(batch["path"], batch["content"]):
+            with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                names = {n.lower(): n for n in archive.namelist()}
+                for lower, name in names.items():
+                    if not lower.endswith(".shp"):
+                        continue
+                    shapes = read_shapes(archive.read(name))
+                    dbf = names.get(lower[:-4] + ".dbf")
+                    attrs = read_dbf(archive.read(dbf)) if dbf else [{}] * len(shapes)
+                    layer = name.rsplit("/", 1)[-1][:-4]
+                    for i, ((kind, wkt), values) in enumerate(zip(shapes, attrs)):
+                        if values is not None:
+                            rows.append((path, layer, i, kind, wkt, values))
+        yield pd.DataFrame(rows, columns=["archive", "layer", "record", "shape_type",
+                                          "geometry", "attributes"])
+
+
+def ingest_shapefiles(spark: SparkSession, path: str, archives: str = "*.zip"
+                      ) -> DataFrame:
+    """Every record of every zipped shapefile below ``path``."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", archives)
+             .option("recursiveFileLookup", "true").load(path).select("path", "content"))
+    return files.mapInPandas(_decode, FEATURE_SCHEMA)
+
+
+def attribute_columns(features: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Add typed columns for the named attributes (null where a value does not cast)."""
+    return features.withColumns({
+        name: F.col("attributes")[name].try_cast(kind) for name, kind in types.items()})
