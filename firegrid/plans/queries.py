@@ -133,6 +133,55 @@ def spread_rate_by_vintage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- stations and weather --------------------------------------------------------
 
+# Reference SQL: US stations whose daily record ends on or after 2012-01-01, flattened.
+ACTIVE_STATION_CATALOG_SQL = """
+SELECT id, name['en'] AS name, country, region, timezone, inventory.daily AS daily,
+       location.latitude AS latitude, location.longitude AS longitude,
+       location.elevation AS elevation
+FROM weather_stations
+WHERE country = 'US' AND inventory.daily."end" >= DATE '2012-01-01'
+"""
+
+# Reference SQL: distinct station-days of the active stations in 2012-2022 with the
+# station's catalogue location.
+STATION_DAILY_WEATHER_SQL = """
+WITH active AS (
+  SELECT id, location.latitude AS lat, location.longitude AS lon FROM weather_stations
+  WHERE country = 'US' AND inventory.daily."end" >= DATE '2012-01-01'),
+days AS (
+  SELECT DISTINCT station_id, date, tavg, tmin, tmax, prcp, wdir, wspd, pres
+  FROM daily_observations
+  WHERE date BETWEEN DATE '2012-01-01' AND DATE '2022-12-31')
+SELECT a.lat AS station_latitude, a.lon AS station_longitude, d.tavg, d.tmin, d.tmax,
+       d.prcp, d.wdir, d.wspd, d.pres, d.station_id, d.date
+FROM days d JOIN active a ON d.station_id = a.id
+"""
+
+# Reference SQL: every 2012 observation row of the active stations, repeats kept.
+WEATHER_FOR_ACTIVE_STATIONS_SQL = """
+SELECT o.* FROM daily_observations o
+WHERE o.date BETWEEN DATE '2012-01-01' AND DATE '2012-12-31'
+  AND o.station_id IN (SELECT id FROM weather_stations
+                       WHERE country = 'US'
+                         AND inventory.daily."end" >= DATE '2012-01-01')
+"""
+
+# Reference SQL: one row per distinct station-day (repeats are exact copies).
+COMBINED_WEATHER_HISTORY_SQL = """
+SELECT DISTINCT * FROM daily_observations
+"""
+
+# Reference SQL: observed period, missing and repeated days per station.
+STATION_OBSERVATION_GAPS_SQL = """
+SELECT station_id, min(date) AS first_date, max(date) AS last_date,
+       count(DISTINCT date) AS n_days,
+       (max(date) - min(date) + 1) - count(DISTINCT date) AS n_missing,
+       count(*) - count(DISTINCT date) AS n_repeated
+FROM daily_observations
+GROUP BY station_id
+"""
+
+
 def active_station_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ds(spark, tables_dir).active_stations
 
@@ -271,6 +320,14 @@ def adjacency_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- range queries and regions ---------------------------------------------------
 
+# Reference SQL: detections inside the fixed box, bounds included.
+DETECTIONS_IN_BOX_SQL = """
+SELECT * FROM fire_detections
+WHERE longitude BETWEEN -117.337182 AND -117.241395
+  AND latitude BETWEEN 33.622048 AND 33.72865
+"""
+
+
 def detections_in_box(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spatial.in_box(Tables(spark, tables_dir).fire_detections, "longitude",
                           "latitude", *QUERY_BOX)
@@ -312,6 +369,19 @@ def region_fire_season_summary(spark: SparkSession, tables_dir: str) -> DataFram
 
 # --- monitoring -------------------------------------------------------------------
 
+# Reference SQL (DuckDB dialect, tables as views under their names): detection rows
+# occurring more than once, grouped on all fifteen columns (GROUP BY treats nulls as
+# equal), with their number of copies.
+DUPLICATE_DETECTIONS_SQL = """
+SELECT latitude, longitude, brightness, scan, track, acq_date, acq_time, satellite,
+       instrument, confidence, version, bright_t31, frp, daynight, type,
+       count(*) AS n_copies
+FROM fire_detections
+GROUP BY ALL
+HAVING count(*) > 1
+"""
+
+
 def duplicate_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.duplicate_rows(Tables(spark, tables_dir).fire_detections)
 
