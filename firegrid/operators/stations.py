@@ -91,13 +91,27 @@ def station_daily_weather(observations: DataFrame, stations_flat: DataFrame,
 
 def assign_sequential_dates(df: DataFrame, key: str, order: str, start: str,
                             out: str = "assigned_date") -> DataFrame:
-    """Date each key's n-th row (by ``order``) as ``start + (n - 1)`` days.
+    """Date each key's n-th row (by the date column ``order``) as ``start + (n - 1)``
+    days.
 
     This is how undated downloads were dated; a missing day shifts every later row.
+    The position is found in two bounded steps, so that the rows of one key never have
+    to meet in a single task: rows are counted per key and month and the counts are
+    summed over the key's earlier months (one row per month), then rows are numbered
+    within their month.
     """
-    w = Window.partitionBy(key).orderBy(order)
-    return df.withColumn(out, F.date_add(F.lit(start).cast("date"),
-                                         (F.row_number().over(w) - 1).cast("int")))
+    with_month = df.withColumn("_month", F.trunc(F.col(order), "month"))
+    counts = with_month.groupBy(key, "_month").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(key).orderBy("_month").rowsBetween(
+        Window.unboundedPreceding, -1)
+    before = counts.select(key, "_month",
+                           F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy(key, "_month").orderBy(order)
+    numbered = with_month.withColumn("_pos", F.row_number().over(within))
+    position = F.col("_before") + F.col("_pos") - 1
+    return (numbered.join(before, [key, "_month"])
+            .withColumn(out, F.date_add(F.lit(start).cast("date"), position.cast("int")))
+            .drop("_month", "_pos", "_before"))
 
 
 def positional_dates(observations: DataFrame, start: str, end: str) -> DataFrame:

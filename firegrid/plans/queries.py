@@ -205,6 +205,23 @@ def combined_weather_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stations.distinct_station_days(Tables(spark, tables_dir).daily_observations)
 
 
+# Reference SQL: each station's n-th distinct 2012 date is dated 2012-01-01 + (n - 1).
+POSITIONAL_WEATHER_DATES_SQL = """
+WITH pairs AS (
+  SELECT DISTINCT station_id, date FROM daily_observations
+  WHERE date BETWEEN DATE '2012-01-01' AND DATE '2012-12-31'),
+ranked AS (
+  SELECT station_id, date,
+         CAST(DATE '2012-01-01' + CAST(row_number() OVER (PARTITION BY station_id
+                                                           ORDER BY date) - 1 AS INTEGER)
+              AS DATE) AS assigned_date
+  FROM pairs)
+SELECT station_id, date, assigned_date,
+       CAST(date - assigned_date AS INTEGER) AS shift_days
+FROM ranked
+"""
+
+
 def positional_weather_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stations.positional_dates(Tables(spark, tables_dir).daily_observations,
                                      "2012-01-01", "2012-12-31")
