@@ -2,8 +2,13 @@
 
 ``FireSpreadDataset`` wires the stages together; every attribute is a lazy DataFrame,
 so asking for the final table builds one plan that Catalyst optimises as a whole
-(column pruning and filter pushdown reach the Parquet scans, shared sub-plans reuse
-their exchanges). Nothing is cached or collected here.
+(column pruning and filter pushdown reach the Parquet scans). Three aggregates that
+several stages read are written once to the checkpoint folder when first needed: the
+per cell-day fire (read by the pairs twice and the audits), the zonal statistics (read
+for pixel membership and for both cells of every tuple) and the nearest station per
+cell. Each is far smaller than its input, so the detection and pixel tables are scanned
+and joined once per dataset, and the lineage of later stages starts at those tables.
+Nothing is collected to the driver.
 
 Stages:
 
@@ -28,6 +33,7 @@ from firegrid.functions import dates as D
 from firegrid.functions import geometry as G
 from firegrid.functions import wind as W
 from firegrid.operators import nearest, spatial, spread, stations, zonal
+from firegrid.session import scratch_path
 from firegrid.sources.tables import Tables
 
 FEATURE_EXTRAS = ["first_lon", "first_lat", "centroid_x", "centroid_y", "station_id"]
@@ -77,6 +83,13 @@ class FireSpreadDataset:
     def regions(self) -> DataFrame:
         return self.tables.admin_regions
 
+    def _shared(self, df: DataFrame, name: str) -> DataFrame:
+        """Write a result that several stages read to the checkpoint folder as Parquet,
+        once, and read it from there."""
+        path = scratch_path(self.spark, name)
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
     # --- fire -------------------------------------------------------------------------
     @cached_property
     def tagged_detections(self) -> DataFrame:
@@ -84,7 +97,8 @@ class FireSpreadDataset:
 
     @cached_property
     def burning_cell_days(self) -> DataFrame:
-        return spread.daily_fire(self.tagged_detections, self.cutoff)
+        return self._shared(spread.daily_fire(self.tagged_detections, self.cutoff),
+                            "burning_cell_days")
 
     # --- land -------------------------------------------------------------------------
     @cached_property
@@ -93,7 +107,8 @@ class FireSpreadDataset:
 
     @cached_property
     def zonal_statistics(self) -> DataFrame:
-        return zonal.zonal_statistics(self.pixel_cells.drop("x", "y"))
+        return self._shared(zonal.zonal_statistics(self.pixel_cells.drop("x", "y")),
+                            "zonal_statistics")
 
     @cached_property
     def cells_with_pixels(self) -> DataFrame:
@@ -124,7 +139,9 @@ class FireSpreadDataset:
     @cached_property
     def cell_station(self) -> DataFrame:
         """Every cell with its centroid and nearest in-range active station."""
-        return nearest.nearest_station(self.cells, self.active_stations, self.radius)
+        return self._shared(
+            nearest.nearest_station(self.cells, self.active_stations, self.radius),
+            "cell_station")
 
     @cached_property
     def cell_day_weather(self) -> DataFrame:
