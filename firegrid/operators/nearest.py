@@ -174,10 +174,10 @@ def nearest_station(cells: DataFrame, stations: DataFrame,
     With a ``radius`` only stations at distance <= radius (edge included) qualify and
     cells with none get nulls; with ``radius=None`` every cell gets the nearest station
     at any distance (``key`` must then identify a cell). Ties go to the smallest id.
-    Adds ``centroid_x``, ``centroid_y``, ``nearest_station_id`` and ``distance``; one
-    row per input row.
+    Adds ``centroid_x``, ``centroid_y`` (unless the cells carry them already),
+    ``nearest_station_id`` and ``distance``; one row per input row.
     """
-    with_c = with_centroids(cells)
+    with_c = cells if "centroid_x" in cells.columns else with_centroids(cells)
     px, py = F.col("centroid_x"), F.col("centroid_y")
     if radius is not None:
         found = _search_radius(with_c, stations, px, py, _point_distance(px, py), radius,

@@ -108,10 +108,36 @@ _TILE_FIELDS = ["tile_status", "is_rect", "xmin", "ymin", "xmax", "ymax", "edges
 def _tile_table(polygons: DataFrame, keep: dict[str, str], mode: str,
                 tiles_per_degree: int, wkt: str) -> DataFrame:
     polys = G.with_geometry(polygons.select(*keep.keys(), wkt), wkt)
-    return polygon_tiles(polys, tiles_per_degree, mode).select(
+    return tile_table(polys, keep, mode, tiles_per_degree)
+
+
+def tile_table(parsed: DataFrame, keep: dict[str, str], mode: str,
+               tiles_per_degree: int = DEFAULT_TILES_PER_DEGREE) -> DataFrame:
+    """Classified tiles of polygons already parsed with ``geometry.with_geometry``:
+    ``tx, ty``, the tile fields the membership test reads, and the ``keep`` columns
+    under their new names. Build it once and join many point tables to it."""
+    return polygon_tiles(parsed, tiles_per_degree, mode).select(
         "tx", "ty", *_TILE_FIELDS, *[F.col(src).alias(dst) for src, dst in keep.items()])
 
 
+def points_in_tiles(points: DataFrame, tiles: DataFrame, x: str, y: str,
+                    kept: list[str], mode: str = STRICT,
+                    tiles_per_degree: int = DEFAULT_TILES_PER_DEGREE,
+                    broadcast_max_rows: int | None = None) -> DataFrame:
+    """Join points to a tile table (see ``tile_table``) and keep the pairs whose point
+    belongs to the polygon; ``kept`` names the polygon columns to output."""
+    n = _check_power_of_two(tiles_per_degree)
+    tiles = checked_broadcast(
+        tiles, broadcast_max_rows if broadcast_max_rows is not None else DEFAULT_BROADCAST)
+    point_cols = points.columns
+    keyed = (points.filter(F.col(x).isNotNull() & F.col(y).isNotNull())
+             .withColumns({"tx": F.floor(F.col(x) * F.lit(n)).cast("long"),
+                           "ty": F.floor(F.col(y) * F.lit(n)).cast("long")}))
+    joined = keyed.join(tiles, ["tx", "ty"], "inner")
+    return (joined.filter(_membership(F.col(x), F.col(y), mode))
+            .select(*[F.col(c) for c in point_cols], *[F.col(v) for v in kept]))
+
+
 def points_in_polygons(points: DataFrame, polygons: DataFrame, x: str, y: str,
                        keep: dict[str, str], mode: str = STRICT,
                        tiles_per_degree: int = DEFAULT_TILES_PER_DEGREE,
@@ -126,17 +152,10 @@ def points_in_polygons(points: DataFrame, polygons: DataFrame, x: str, y: str,
     table is broadcast when its size check passes; otherwise both sides are shuffled on
     the tile key and adaptive execution splits hot tiles.
     """
-    n = _check_power_of_two(tiles_per_degree)
+    _check_power_of_two(tiles_per_degree)
     tiles = _tile_table(polygons, keep, mode, tiles_per_degree, wkt)
-    tiles = checked_broadcast(
-        tiles, broadcast_max_rows if broadcast_max_rows is not None else DEFAULT_BROADCAST)
-    point_cols = points.columns
-    keyed = (points.filter(F.col(x).isNotNull() & F.col(y).isNotNull())
-             .withColumn("tx", F.floor(F.col(x) * F.lit(n)).cast("long"))
-             .withColumn("ty", F.floor(F.col(y) * F.lit(n)).cast("long")))
-    joined = keyed.join(tiles, ["tx", "ty"], "inner")
-    return (joined.filter(_membership(F.col(x), F.col(y), mode))
-            .select(*[F.col(c) for c in point_cols], *[F.col(v) for v in keep.values()]))
+    return points_in_tiles(points, tiles, x, y, list(keep.values()), mode,
+                           tiles_per_degree, broadcast_max_rows)
 
 
 def points_outside_polygons(points: DataFrame, polygons: DataFrame, x: str, y: str,

@@ -47,8 +47,9 @@ class FireSpreadDataset:
     def __init__(self, spark: SparkSession, tables_dir: str,
                  tiles_per_degree: int = spatial.DEFAULT_TILES_PER_DEGREE,
                  cutoff: str = D.SPREAD_CUTOFF,
-                 radius: float = nearest.RADIUS_DEGREES):
+                 radius: float = nearest.RADIUS_DEGREES, shared: bool = True):
         self.spark = spark
+        self.shared = shared
         self.tables = Tables(spark, tables_dir)
         self.tiles_per_degree = tiles_per_degree
         self.cutoff = cutoff
@@ -85,15 +86,47 @@ class FireSpreadDataset:
 
     def _shared(self, df: DataFrame, name: str) -> DataFrame:
         """Write a result that several stages read to the checkpoint folder as Parquet,
-        once, and read it from there."""
+        once, and read it from there (left as part of the plan when ``shared`` is off)."""
+        if not self.shared:
+            return df
         path = scratch_path(self.spark, name)
         df.write.parquet(path)
         return self.spark.read.parquet(path)
 
     # --- fire -------------------------------------------------------------------------
+    # --- grid geometry -------------------------------------------------------------
+    @cached_property
+    def parsed_cells(self) -> DataFrame:
+        """Grid cells with parsed edges, bounds, validity and centroid, parsed once."""
+        parsed = G.with_geometry(self.cells.select("fid", "wkt"), "wkt")
+        c = G.centroid(F.col("rings"))
+        ok = F.col("geom_ok")
+        return self._shared(parsed.select(
+            "fid", "wkt", "edges", "xmin", "ymin", "xmax", "ymax", "is_rect", "geom_ok",
+            F.when(ok, c["x"]).alias("centroid_x"), F.when(ok, c["y"]).alias("centroid_y")),
+            "parsed_cells")
+
+    @cached_property
+    def strict_tiles(self) -> DataFrame:
+        """Cell tiles for detections: a point on a cell edge belongs to no cell."""
+        return self._shared(spatial.tile_table(self.parsed_cells, {"fid": "polygon_id"},
+                                               spatial.STRICT, self.tiles_per_degree),
+                            "strict_tiles")
+
+    @cached_property
+    def half_open_tiles(self) -> DataFrame:
+        """Cell tiles for pixel centres: squares own their left and bottom edges."""
+        return self._shared(spatial.tile_table(self.parsed_cells, {"fid": "fid"},
+                                               spatial.HALF_OPEN, self.tiles_per_degree),
+                            "half_open_tiles")
+
     @cached_property
     def tagged_detections(self) -> DataFrame:
-        return spread.tag_detections(self.detections, self.cells, self.tiles_per_degree)
+        if not self.shared:
+            return spread.tag_detections(self.detections, self.cells, self.tiles_per_degree)
+        return spatial.points_in_tiles(self.detections, self.strict_tiles, "longitude",
+                                       "latitude", ["polygon_id"], spatial.STRICT,
+                                       self.tiles_per_degree)
 
     @cached_property
     def burning_cell_days(self) -> DataFrame:
@@ -103,7 +136,11 @@ class FireSpreadDataset:
     # --- land -------------------------------------------------------------------------
     @cached_property
     def pixel_cells(self) -> DataFrame:
-        return zonal.pixel_to_cell(self.pixels, self.cells, self.tiles_per_degree)
+        if not self.shared:
+            return zonal.pixel_to_cell(self.pixels, self.cells, self.tiles_per_degree)
+        joined = spatial.points_in_tiles(self.pixels, self.half_open_tiles, "x", "y",
+                                         ["fid"], spatial.HALF_OPEN, self.tiles_per_degree)
+        return joined.select("fid", *self.pixels.columns)
 
     @cached_property
     def zonal_statistics(self) -> DataFrame:
@@ -139,8 +176,10 @@ class FireSpreadDataset:
     @cached_property
     def cell_station(self) -> DataFrame:
         """Every cell with its centroid and nearest in-range active station."""
+        cells = (self.parsed_cells.select("fid", "wkt", "centroid_x", "centroid_y")
+                 if self.shared else self.cells)
         return self._shared(
-            nearest.nearest_station(self.cells, self.active_stations, self.radius),
+            nearest.nearest_station(cells, self.active_stations, self.radius),
             "cell_station")
 
     @cached_property

@@ -36,15 +36,17 @@ CLIP_BANDS = [1, 2, 3, 4, 5, 7, 8, 9]
 REGION_TILES_PER_DEGREE = 4
 
 
-def _ds(spark: SparkSession, tables_dir: str) -> FireSpreadDataset:
-    return FireSpreadDataset(spark, tables_dir)
+def _ds(spark: SparkSession, tables_dir: str, shared: bool = True) -> FireSpreadDataset:
+    """The dataset's stages; ``shared=False`` for queries that read each intermediate
+    once, so nothing is written to the checkpoint folder for them."""
+    return FireSpreadDataset(spark, tables_dir, shared=shared)
 
 
 # --- detections and cells -------------------------------------------------------
 
 def detections_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every detection row with the id of each cell strictly containing it."""
-    return _ds(spark, tables_dir).tagged_detections
+    return _ds(spark, tables_dir, shared=False).tagged_detections
 
 
 def detections_outside_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,7 +58,7 @@ def detections_outside_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def burning_cell_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean FRP and detection count per cell and day, before the 2023 cut-off."""
-    return _ds(spark, tables_dir).burning_cell_days
+    return _ds(spark, tables_dir, shared=False).burning_cell_days
 
 
 def fire_spread_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,12 +78,12 @@ def burning_cells_without_features(spark: SparkSession, tables_dir: str) -> Data
 
 def pixel_to_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each pixel row with the cell covering its centre."""
-    return _ds(spark, tables_dir).pixel_cells
+    return _ds(spark, tables_dir, shared=False).pixel_cells
 
 
 def cell_zonal_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sum, min, max and count of the nine bands per cell and vintage."""
-    return _ds(spark, tables_dir).zonal_statistics
+    return _ds(spark, tables_dir, shared=False).zonal_statistics
 
 
 def zonal_statistics_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,7 +92,7 @@ def zonal_statistics_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zonal_statistics_by_band(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return zonal.statistics_long(_ds(spark, tables_dir).zonal_statistics)
+    return zonal.statistics_long(_ds(spark, tables_dir, shared=False).zonal_statistics)
 
 
 def cell_features_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,7 +234,7 @@ def station_observation_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def nearest_station_per_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _ds(spark, tables_dir).cell_station.select("fid", "wkt", "nearest_station_id")
+    return _ds(spark, tables_dir, shared=False).cell_station.select("fid", "wkt", "nearest_station_id")
 
 
 def nearest_station_any_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -404,7 +406,7 @@ def duplicate_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_burning_cells(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
-    return audits.top_burning_cells(_ds(spark, tables_dir).burning_cell_days, k)
+    return audits.top_burning_cells(_ds(spark, tables_dir, shared=False).burning_cell_days, k)
 
 
 def monthly_fire_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -413,7 +415,7 @@ def monthly_fire_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_burning_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audits.approx_cells_per_year(_ds(spark, tables_dir).burning_cell_days)
+    return audits.approx_cells_per_year(_ds(spark, tables_dir, shared=False).burning_cell_days)
 
 
 # --- streaming -------------------------------------------------------------------
