@@ -87,7 +87,7 @@ def cell_zonal_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zonal_statistics_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ds = _ds(spark, tables_dir)
+    ds = _ds(spark, tables_dir, shared=False)
     return zonal.statistics_text(ds.zonal_statistics, ds.cells)
 
 
@@ -96,17 +96,17 @@ def zonal_statistics_by_band(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cell_features_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ds = _ds(spark, tables_dir)
+    ds = _ds(spark, tables_dir, shared=False)
     return zonal.statistics_wide(ds.zonal_statistics, ds.cells)
 
 
 def cell_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statistics of every cell with pixels joined to its neighbour list."""
-    return _ds(spark, tables_dir).cell_features
+    return _ds(spark, tables_dir, shared=False).cell_features
 
 
 def cell_features_with_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ds = _ds(spark, tables_dir)
+    ds = _ds(spark, tables_dir, shared=False)
     cents = nearest.with_centroids(ds.cells).select(
         F.col("fid").alias("polygon_id"), "centroid_x", "centroid_y")
     return ds.cell_features.join(cents, "polygon_id", "left").select(
