@@ -369,6 +369,13 @@ def first_decimal_pair(wkt) -> Column:
                     F.when(lat != "", lat).try_cast("double").alias("lat"))
 
 
+def planar_distance(ax, ay, bx, by) -> Column:
+    """Straight-line distance in degrees between two points."""
+    dx = _c(bx) - _c(ax)
+    dy = _c(by) - _c(ay)
+    return F.sqrt(dx * dx + dy * dy)
+
+
 def point_wkt(x, y) -> Column:
     """``POINT (x y)`` text for a longitude/latitude pair."""
     return F.concat(F.lit("POINT ("), _c(x).cast("string"), F.lit(" "),

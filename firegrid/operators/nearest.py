@@ -151,9 +151,7 @@ def _search_any(cells: DataFrame, stations: DataFrame, key: str, px: Column, py:
 
 def _point_distance(px: Column, py: Column):
     def distance(c):
-        dx = c["sx"] - px
-        dy = c["sy"] - py
-        return F.sqrt(dx * dx + dy * dy)
+        return G.planar_distance(px, py, c["sx"], c["sy"])
     return distance
 
 

@@ -14,6 +14,7 @@ from firegrid import schemas
 from firegrid.functions import dates as D
 from firegrid.operators import spatial
 from firegrid.operators.broadcast import checked_broadcast
+from firegrid.operators.relational import fill_unburned, prefix_columns
 
 STAT_COLUMNS = ["sum", "min", "max", "count"]
 
@@ -71,10 +72,10 @@ def spread_pairs(daily: DataFrame, neighbours: DataFrame, pixel_cells: DataFrame
     nxt = daily.select(F.col("polygon_id").alias("Neighbour"),
                        F.date_sub(F.col("acq_date"), 1).alias("acq_date"),
                        F.col("frp").alias("_next_frp"))
-    labelled = pairs.join(nxt, ["Neighbour", "acq_date"], "left")
-    return labelled.select(
+    labelled = pairs.join(nxt, ["Neighbour", "acq_date"], "left").select(
         "polygon_id", "acq_date", "frp", (F.col("slot") + 1).cast("int").alias("slot"),
-        "Neighbour", F.coalesce(F.col("_next_frp"), F.lit(0.0)).alias("Neighbour_frp"))
+        "Neighbour", F.col("_next_frp").alias("Neighbour_frp"))
+    return fill_unburned(labelled)
 
 
 def cell_vintage_features(cells: DataFrame, stats: DataFrame,
@@ -101,8 +102,8 @@ def attach_features(tuples: DataFrame, features: DataFrame, extra: list[str] | N
     extra = extra or []
     cols = ["geometry", *STAT_COLUMNS, *extra]
     own = features.select(F.col("fid").alias("polygon_id"), "vintage", *cols)
-    other = features.select(F.col("fid").alias("Neighbour"), "vintage",
-                            *[F.col(c).alias(f"Neighbour_{c}") for c in cols])
+    other = prefix_columns(features.select(F.col("fid").alias("Neighbour"), "vintage",
+                                           *cols), "Neighbour_", keep=("Neighbour", "vintage"))
     return (tuples.join(own, ["polygon_id", "vintage"], "left")
             .join(other, ["Neighbour", "vintage"], "left"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from firegrid import schemas
 from firegrid.operators.broadcast import checked_broadcast
+from firegrid.operators.relational import filter_period
 
 ACTIVE_SINCE = "2012-01-01"
 WEATHER_START = "2012-01-01"
@@ -60,8 +61,7 @@ def observations_for_stations(observations: DataFrame, stations: DataFrame,
     against a size-checked broadcast of its ids.
     """
     ids = checked_broadcast(stations.select(F.col("id").alias("station_id")).distinct())
-    period = F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
-    return observations.filter(period).join(ids, "station_id", "left_semi")
+    return filter_period(observations, "date", start, end).join(ids, "station_id", "left_semi")
 
 
 def distinct_station_days(observations: DataFrame) -> DataFrame:
@@ -116,9 +116,8 @@ def assign_sequential_dates(df: DataFrame, key: str, order: str, start: str,
 
 def positional_dates(observations: DataFrame, start: str, end: str) -> DataFrame:
     """Distinct station-days of a period with their positional date and the shift."""
-    pairs = (observations.filter(F.col("date").between(F.lit(start).cast("date"),
-                                                       F.lit(end).cast("date")))
-             .select("station_id", "date").distinct())
+    pairs = filter_period(observations, "date", start, end).select(
+        "station_id", "date").distinct()
     dated = assign_sequential_dates(pairs, "station_id", "date", start)
     return dated.select("station_id", "date", "assigned_date",
                         F.datediff("date", "assigned_date").cast("int").alias("shift_days"))

@@ -32,7 +32,7 @@ from firegrid import schemas
 from firegrid.functions import dates as D
 from firegrid.functions import geometry as G
 from firegrid.functions import wind as W
-from firegrid.operators import nearest, spatial, spread, stations, zonal
+from firegrid.operators import nearest, relational, spatial, spread, stations, zonal
 from firegrid.session import scratch_path
 from firegrid.sources.tables import Tables
 
@@ -222,10 +222,8 @@ class FireSpreadDataset:
         ``_has_weather`` marks tuples whose station has a row that day (all measures of
         that row may still be null).
         """
-        weather = self.station_weather.select(
-            "station_id", F.col("date").alias("acq_date"), *schemas.WEATHER_MEASURES,
-            F.lit(True).alias("_has_weather"))
-        return self.tuples_enriched.join(weather, ["station_id", "acq_date"], "left")
+        return relational.attach_weather(self.tuples_enriched, self.station_weather,
+                                         schemas.WEATHER_MEASURES)
 
     @cached_property
     def spread_tuples_with_weather(self) -> DataFrame:

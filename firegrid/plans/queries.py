@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from firegrid import schemas
 from firegrid.functions import geometry as G
-from firegrid.operators import audits, nearest, spatial, stations, zonal
+from firegrid.operators import audits, nearest, relational, spatial, stations, zonal
 from firegrid.operators.raster import clip_raster as _clip_raster
 from firegrid.plans.dataset import FireSpreadDataset
 from firegrid.session import scratch_path
@@ -279,24 +279,16 @@ def tuple_wind_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def training_table_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _ds(spark, tables_dir).training_table().agg(F.count(F.lit(1)).alias("n_rows"))
+    return relational.row_count(_ds(spark, tables_dir).training_table())
 
 
 def distinct_burning_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _ds(spark, tables_dir).training_table().agg(
-        F.countDistinct("polygon_id").alias("n_cells"))
+    return relational.distinct_cells(_ds(spark, tables_dir).training_table())
 
 
 def weather_coverage_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tuples that find weather for their cell on the fire day.
-
-    Cell-day weather holds one row per cell and day exactly where the cell's station
-    has a row that day, so its inner join with the tuples matches the tuples whose
-    station weather exists; this counts those without materialising the much larger
-    cell-by-day table.
-    """
-    t = _ds(spark, tables_dir).tuples_with_weather_enriched
-    return t.agg(F.count(F.when(F.col("_has_weather"), F.lit(1))).alias("n_matches"))
+    """Tuples that find weather for their cell on the fire day."""
+    return relational.weather_coverage(_ds(spark, tables_dir).tuples_with_weather_enriched)
 
 
 def weather_missing_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
