@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from firegrid.functions import geometry as G
 from firegrid.operators.broadcast import checked_broadcast
+from firegrid.session import scratch_path
 
 DEFAULT_BROADCAST = 200_000
 
@@ -200,34 +201,91 @@ def polygons_meeting_box(polygons: DataFrame, xmin: float, ymin: float, xmax: fl
     return parsed.filter(F.col("_g_geom_ok") & meets).select(*cols)
 
 
+# A tile holding more polygon boxes than this is split into four, up to SPLIT_LEVELS
+# times, so crowded areas do not make one tile test all pairs of its boxes. Boxes that
+# still share a finest tile all come within a few metres of each other; polygons that
+# meet in one point stay together there, and every pair of them is a real neighbour.
+TILE_CAPACITY = 64
+SPLIT_LEVELS = 8
+
+
+def _split_hot_tiles(entries: DataFrame, n: float, capacity: int, levels: int
+                     ) -> DataFrame:
+    """Refine ``(id, xmin, ymin, xmax, ymax, lvl, tx, ty)`` box entries: an entry in a
+    tile holding more than ``capacity`` boxes is replaced by the entries of the four
+    sub-tiles its closed box touches. Tile sides halve at each level.
+
+    The refinement stops at the first level without a crowded tile (for a grid of
+    similar cells that is the first one). Each refined level is written below the
+    checkpoint root, so the plan of the next level starts from that table.
+    """
+    spark = entries.sparkSession
+    for _ in range(levels):
+        counts = entries.groupBy("lvl", "tx", "ty").agg(F.count(F.lit(1)).alias("_k"))
+        hot = counts.filter(F.col("_k") > capacity).select("lvl", "tx", "ty",
+                                                           F.lit(True).alias("_hot"))
+        if hot.isEmpty():
+            break
+        # Every hot tile holds more than ``capacity`` entries, so there are at most
+        # entries / capacity of them.
+        marked = entries.join(checked_broadcast(hot), ["lvl", "tx", "ty"], "left")
+        calm = marked.filter(F.col("_hot").isNull()).drop("_hot")
+        size = F.lit(n) * F.pow(F.lit(2.0), F.col("lvl") + 1)
+        sub = marked.filter(F.col("_hot"))
+
+        def child(lo, hi, t):
+            start = F.greatest(F.floor(F.col(lo) * size), F.col(t) * 2)
+            stop = F.least(F.floor(F.col(hi) * size), F.col(t) * 2 + 1)
+            return F.sequence(start.cast("long"), stop.cast("long"))
+        sub = (sub.withColumn("tx", F.explode(child("xmin", "xmax", "tx")))
+               .withColumn("ty", F.explode(child("ymin", "ymax", "ty")))
+               .withColumn("lvl", F.col("lvl") + 1).drop("_hot"))
+        path = scratch_path(spark, "adjacency_tiles")
+        calm.unionByName(sub).write.parquet(path)
+        entries = spark.read.parquet(path)
+    return entries
+
+
 def derived_adjacency(cells: DataFrame, id_col: str = "fid", wkt: str = "wkt",
-                      tiles_per_degree: int = DEFAULT_TILES_PER_DEGREE) -> DataFrame:
+                      tiles_per_degree: int = DEFAULT_TILES_PER_DEGREE,
+                      capacity: int = TILE_CAPACITY, levels: int = SPLIT_LEVELS
+                      ) -> DataFrame:
     """Ordered pairs ``(fid, neighbour)`` of distinct cells whose polygons touch.
 
-    Candidate pairs meet in a closed tile; each pair is tested once, in the tile holding
-    the lower-left corner of the overlap of the two bounding boxes, so no distinct is
-    needed. Touching means any two edges share a point (a corner is enough).
+    Each closed bounding box is entered in every tile it meets; crowded tiles are split
+    (see ``_split_hot_tiles``), so candidates are the pairs sharing a small tile. Each
+    pair is tested once, in the tile holding the lower-left corner of the overlap of the
+    two boxes, so no distinct is needed. Edges join in only for pairs whose boxes
+    overlap, and touching means any two edges share a point (a corner is enough).
     """
     n = _check_power_of_two(tiles_per_degree)
     polys = G.with_geometry(cells.select(F.col(id_col).alias("id"), wkt), wkt)
-    base = polys.select("id", "edges", "xmin", "ymin", "xmax", "ymax", "geom_ok")
-    tiles = (base.filter(F.col("geom_ok"))
-             .withColumn("tx", F.explode(_tile_range(F.col("xmin"), F.col("xmax"), n, True)))
-             .withColumn("ty", F.explode(_tile_range(F.col("ymin"), F.col("ymax"), n, True)))
-             .drop("geom_ok"))
-    a = tiles.select(*[F.col(c).alias(f"a_{c}") for c in tiles.columns])
-    b = tiles.select(*[F.col(c).alias(f"b_{c}") for c in tiles.columns])
-    pairs = a.join(b, (F.col("a_tx") == F.col("b_tx")) & (F.col("a_ty") == F.col("b_ty"))
-                   & (F.col("a_id") < F.col("b_id")))
+    base = polys.filter(F.col("geom_ok")).select("id", "xmin", "ymin", "xmax", "ymax")
+    entries = (base.withColumn("lvl", F.lit(0))
+               .withColumn("tx", F.explode(_tile_range(F.col("xmin"), F.col("xmax"), n, True)))
+               .withColumn("ty", F.explode(_tile_range(F.col("ymin"), F.col("ymax"), n, True))))
+    leaves = _split_hot_tiles(entries, n, capacity, levels)
+    a = leaves.select(*[F.col(c).alias(f"a_{c}") for c in leaves.columns])
+    b = leaves.select(*[F.col(c).alias(f"b_{c}") for c in leaves.columns])
+    pairs = a.join(b, (F.col("a_lvl") == F.col("b_lvl")) & (F.col("a_tx") == F.col("b_tx"))
+                   & (F.col("a_ty") == F.col("b_ty")) & (F.col("a_id") < F.col("b_id")))
     ox = F.greatest("a_xmin", "b_xmin")
     oy = F.greatest("a_ymin", "b_ymin")
     overlap = ((ox <= F.least("a_xmax", "b_xmax")) & (oy <= F.least("a_ymax", "b_ymax")))
-    canonical = ((F.floor(ox * F.lit(n)) == F.col("a_tx"))
-                 & (F.floor(oy * F.lit(n)) == F.col("a_ty")))
+    size = F.lit(n) * F.pow(F.lit(2.0), F.col("a_lvl"))
+    canonical = ((F.floor(ox * size) == F.col("a_tx"))
+                 & (F.floor(oy * size) == F.col("a_ty")))
+    candidates = pairs.filter(overlap & canonical).select(F.col("a_id").alias("fid"),
+                                                          F.col("b_id").alias("neighbour"))
+    edges = polys.filter(F.col("geom_ok")).select("id", "edges")
+    tested = (candidates
+              .join(edges.select(F.col("id").alias("fid"), F.col("edges").alias("a_edges")),
+                    "fid")
+              .join(edges.select(F.col("id").alias("neighbour"),
+                                 F.col("edges").alias("b_edges")), "neighbour"))
     touching = F.exists(F.col("a_edges"), lambda e: F.exists(
         F.col("b_edges"), lambda f: G.segments_meet(e, f)))
-    found = pairs.filter(overlap & canonical & touching).select(
-        F.col("a_id").alias("fid"), F.col("b_id").alias("neighbour"))
+    found = tested.filter(touching).select("fid", "neighbour")
     both = found.unionByName(found.select(F.col("neighbour").alias("fid"),
                                           F.col("fid").alias("neighbour")))
     return both.select(F.col("fid").alias(id_col), "neighbour")

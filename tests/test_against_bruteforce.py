@@ -10,6 +10,7 @@ from collections import Counter
 import pandas as pd
 import pytest
 
+from firegrid.operators import spatial
 from firegrid.plans import queries as q
 from tests import bruteforce as bf
 
@@ -114,7 +115,10 @@ def test_centroids(spark, folder, grid):
         assert got[fid][1] == pytest.approx(cy, abs=1e-12)
 
 
-def test_derived_adjacency(spark, folder, grid):
+@pytest.mark.parametrize("capacity", [None, 2])
+def test_derived_adjacency(spark, folder, grid, capacity):
+    """With a capacity of two boxes per tile, crowded tiles are split down several
+    levels; the pairs found must not change."""
     want = set()
     for i, (f1, _, _, e1, b1) in enumerate(grid):
         for f2, _, _, e2, b2 in grid[i + 1:]:
@@ -122,7 +126,13 @@ def test_derived_adjacency(spark, folder, grid):
                 continue
             if any(bf.segments_meet(a, b) for a in e1 for b in e2):
                 want |= {(f1, f2), (f2, f1)}
-    got = [(r.fid, r.neighbour) for r in q.derived_cell_adjacency(spark, folder).collect()]
+    if capacity is None:
+        result = q.derived_cell_adjacency(spark, folder)
+    else:
+        result = spatial.derived_adjacency(
+            spark.read.parquet(os.path.join(folder, "grid_cells.parquet")),
+            capacity=capacity)
+    got = [(r.fid, r.neighbour) for r in result.collect()]
     assert len(got) == len(set(got))
     assert set(got) == want
 
