@@ -310,6 +310,17 @@ def cell_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
         "fid", "centroid_x", "centroid_y")
 
 
+# Reference SQL: the leftmost "decimal whitespace decimal" pair of each cell's WKT.
+CELL_FIRST_VERTEX_SQL = r"""
+SELECT fid,
+       CAST(NULLIF(regexp_extract(wkt, '(-?[0-9]+\.[0-9]+)\s(-?[0-9]+\.[0-9]+)', 1), '')
+            AS DOUBLE) AS lon,
+       CAST(NULLIF(regexp_extract(wkt, '(-?[0-9]+\.[0-9]+)\s(-?[0-9]+\.[0-9]+)', 2), '')
+            AS DOUBLE) AS lat
+FROM grid_cells
+"""
+
+
 def cell_first_vertex(spark: SparkSession, tables_dir: str) -> DataFrame:
     first = G.first_decimal_pair("wkt")
     return Tables(spark, tables_dir).grid_cells.select(
