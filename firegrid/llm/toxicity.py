@@ -21,6 +21,8 @@ from firegrid.llm.words import WordHasher, letters
 
 #: Besides whole words, their first bytes are terms, which catches inflected forms.
 PREFIXES = (4, 5, 6)
+#: A text counts as toxic from this probability on: clean texts stay far below it.
+LIKELY = 0.3
 
 
 def terms(hasher: WordHasher, text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -35,6 +37,11 @@ def terms(hasher: WordHasher, text: str | None) -> tuple[np.ndarray, np.ndarray]
     return np.unique(np.concatenate(found).view(np.int64), return_counts=True)
 
 
+def amount(times: np.ndarray) -> np.ndarray:
+    """What a term adds by how often it occurs: most of it comes with the first time."""
+    return 1 + np.log(times)
+
+
 def text_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher(letters())
     for batch in batches:
@@ -58,7 +65,7 @@ class SeverityModel:
             return 0.0
         place = np.searchsorted(self.terms, found).clip(max=len(self.terms) - 1)
         known = self.terms[place] == found
-        return float(self.weights[place[known]] @ np.log1p(times[known]))
+        return float(self.weights[place[known]] @ amount(times[known]))
 
     def exceeding(self, strengths: np.ndarray) -> np.ndarray:
         """For each strength, the probability of exceeding each grade but the highest."""
@@ -134,7 +141,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample: int = 10_000, most_
     held = found.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(
         F.sum("toxic").alias("hits"), F.count(F.lit(1)).alias("n"))
     surprise = (F.col("hits") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share))
-    picked = held.where("hits >= 3").withColumn("surprise", surprise).where("surprise > 4") \
+    picked = held.where("hits >= 3").withColumn("surprise", surprise).where("surprise > 5") \
         .orderBy(F.desc("surprise"), "term").limit(most_terms)
     names = np.sort(np.array([row["term"] for row in picked.collect()], np.int64))
     if not len(names):
@@ -144,11 +151,11 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample: int = 10_000, most_
     counts = np.zeros((len(rows), len(names)))
     for i, row in enumerate(rows):
         for term, times in row["known"]:
-            counts[i, np.searchsorted(names, term)] = np.log1p(times)
+            counts[i, np.searchsorted(names, term)] = amount(times)
     labelled = np.array([row["toxic"] for row in rows], int)
-    amount = counts.sum(axis=1)
-    edges = np.quantile(amount[labelled == 1], np.arange(1, grades) / grades)
-    weights, thresholds = fitted(counts, np.where(labelled == 1, 1 + np.searchsorted(edges, amount), 0))
+    total = counts.sum(axis=1)
+    edges = np.quantile(total[labelled == 1], np.arange(1, grades) / grades)
+    weights, thresholds = fitted(counts, np.where(labelled == 1, 1 + np.searchsorted(edges, total), 0))
     return SeverityModel(names, weights, thresholds)
 
 
@@ -159,9 +166,9 @@ def toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     An empty table gives an empty result, and other columns are ignored.
     """
     return docs.select("doc_id", model.severity(F.col("text")).alias("score")).select(
-        "doc_id", "score.severity", F.col("score.toxic").alias("probability"), (F.col("score.toxic") >= 0.5).alias("toxic"))
+        "doc_id", "score.severity", F.col("score.toxic").alias("probability"), (F.col("score.toxic") > LIKELY).alias("toxic"))
 
 
 def drop_toxic(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """The documents that the model doesn't call toxic, with all their columns as they are."""
-    return docs.where(model.severity(F.col("text"))["toxic"] < 0.5)
+    return docs.where(model.severity(F.col("text"))["toxic"] <= LIKELY)
