@@ -2,9 +2,9 @@
 
 One permutation scatters a document's shingles over a circle; a second one, shifted by one
 place for each coordinate, gives the whole MinHash signature. Documents that share a band of
-the signature meet in a bucket. A bucket's members are compared with its smallest member
-first. Further pairs are only compared where that leaves the bucket in several components,
-so a group of thousands of copies costs about as many comparisons as it has members.
+the signature meet in a bucket. A bucket's members are compared with one leader first. Further
+pairs are only compared where that leaves the bucket in several components, so a group of
+thousands of copies costs about as many comparisons as it has members.
 """
 
 from __future__ import annotations
@@ -107,38 +107,51 @@ def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         "a", "b", (F.col("common") / total).alias("similarity"), (100 * F.col("common") >= PERCENT * total).alias("linked"))
 
 
+def common_shingles(sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """For each of the nodes, how many of its shingles at least one other of them holds too."""
+    held = sets.join(nodes, "node").select("node", F.explode("items").alias("item"))
+    repeated = held.groupBy("item").count().where("count > 1").select("item")
+    return held.join(repeated, "item").groupBy("node").agg(F.count(F.lit(1)).alias("n_common"))
+
+
 def links_between(texts: DataFrame, classes: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` that join all similar documents; each document here has a set of its own.
 
-    A bucket's members are all compared with its leader. Where the links found so far leave
-    them in several components, pairs across components are compared as well, but for those
-    that can't be similar: distances between sets obey the triangle inequality, so similar
-    documents are about as far from the leader.
+    A bucket's leader is the member that meets most others in all of its buckets, as the
+    original of many edited copies does. All members are compared with it. Where the links
+    found so far leave a bucket in several components, pairs across components are compared as
+    well, but for those that can't be similar: by their sizes, by how many of their shingles
+    others hold at all, or since their distances to the leader differ too much.
     """
     buckets = classes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
-    members = stored(buckets.join(shared.drop("last"), "bucket"), "near-duplicate-buckets")
-    wanted = classes.join(members.select("node").distinct(), "node").select(F.col("first_id").alias("wanted_id"))
+    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = stored(buckets.join(shared, "bucket"), "near-duplicate-buckets")
+    met = members.groupBy("node").agg(F.sum("size").alias("met"), F.first("n_shingles").alias("n_shingles"))
+    leaders = members.join(met.drop("n_shingles"), "node").groupBy("bucket").agg(F.max(F.struct("met", "node"))["node"].alias("leader"))
+    members = stored(members.join(leaders, "bucket").where("node != leader").drop("size"), "near-duplicate-leaders")
+
+    wanted = classes.join(met.select("node"), "node").select(F.col("first_id").alias("wanted_id"))
     sets = stored(texts.join(wanted, texts["doc_id"] == wanted["wanted_id"], "left_semi")
                   .mapInArrow(with_shingles, "node long, items array<long>").dropDuplicates(["node"]), "near-duplicate-sets")
-    near = members.where("node > leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
+    near = members.select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
     near = stored(compared(near, sets), "near-duplicate-pairs")
     links = near.where("linked").select("a", "b")
 
-    found = components(links)
-    placed = members.join(found, "node", "left").join(
+    placed = members.join(components(links), "node", "left").join(
         near.select(F.col("a").alias("leader"), F.col("b").alias("node"), "similarity"), ["leader", "node"]) \
         .select("bucket", "node", "n_shingles", F.coalesce("component", "node").alias("component"), "similarity")
-    open_buckets = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
+    several = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
         .where("low < high").select("bucket")
-    placed = stored(placed.join(open_buckets, "bucket"), "near-duplicate-open")
+    placed = stored(placed.join(several, "bucket"), "near-duplicate-rest")
+    # Similar sets have more in common than this share of both sizes together.
+    share = PERCENT / (100 + PERCENT) - 1e-9
+    placed = placed.join(common_shingles(sets, placed.select("node").distinct()), "node").where(
+        F.col("n_common") >= share * (1 + PERCENT / 100) * F.col("n_shingles"))
     a, b = placed.alias("a"), placed.alias("b")
-    least = PERCENT / 100
     across = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.node") < F.col("b.node"))
                     & (F.col("a.component") != F.col("b.component"))
-                    & (F.col("a.n_shingles") >= least * F.col("b.n_shingles"))
-                    & (F.col("b.n_shingles") >= least * F.col("a.n_shingles"))
-                    & (F.abs(F.col("a.similarity") - F.col("b.similarity")) <= 1 - least + 1e-9)) \
+                    & (F.least("a.n_common", "b.n_common") >= share * (F.col("a.n_shingles") + F.col("b.n_shingles")))
+                    & (F.abs(F.col("a.similarity") - F.col("b.similarity")) <= 1 - PERCENT / 100 + 1e-9)) \
         .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
     return links.union(compared(across, sets).where("linked").select("a", "b"))
 
