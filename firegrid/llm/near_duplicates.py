@@ -27,6 +27,8 @@ WORDS, PERCENT = 5, 75
 #: five coordinates in one of 400,000 cases.
 BANDS, ROWS = 48, 5
 CIRCLE = 1 << 20
+#: Parts of a set that are counted apart to bound what two sets have in common.
+PARTS = 64
 
 
 def shingles(hasher: WordHasher, text: str | None) -> np.ndarray:
@@ -108,10 +110,17 @@ def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def common_shingles(sets: DataFrame, nodes: DataFrame) -> DataFrame:
-    """For each of the nodes, how many of its shingles at least one other of them holds too."""
+    """For each of the nodes, how many of its shingles at least one other of them holds too.
+
+    Shingles are counted in ``PARTS`` parts by their hash. Two sets have no more in common than
+    the smaller count of each part, which adds up to less than the smaller of both sets.
+    """
     held = sets.join(nodes, "node").select("node", F.explode("items").alias("item"))
     repeated = held.groupBy("item").count().where("count > 1").select("item")
-    return held.join(repeated, "item").groupBy("node").agg(F.count(F.lit(1)).alias("n_common"))
+    counts = held.join(repeated, "item").groupBy("node", F.pmod("item", F.lit(PARTS)).cast("int").alias("part")).count()
+    by_part = F.map_from_entries(F.collect_list(F.struct("part", "count")))
+    parts = F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda p: F.coalesce(F.col("by_part")[p], F.lit(0)))
+    return counts.groupBy("node").agg(by_part.alias("by_part")).select("node", parts.alias("common"))
 
 
 def links_between(texts: DataFrame, classes: DataFrame) -> DataFrame:
@@ -145,13 +154,13 @@ def links_between(texts: DataFrame, classes: DataFrame) -> DataFrame:
     placed = stored(placed.join(several, "bucket"), "near-duplicate-rest")
     # Similar sets have more in common than this share of both sizes together.
     share = PERCENT / (100 + PERCENT) - 1e-9
-    placed = placed.join(common_shingles(sets, placed.select("node").distinct()), "node").where(
-        F.col("n_common") >= share * (1 + PERCENT / 100) * F.col("n_shingles"))
+    placed = placed.join(common_shingles(sets, placed.select("node").distinct()), "node")
     a, b = placed.alias("a"), placed.alias("b")
+    most_common = F.aggregate(F.zip_with("a.common", "b.common", F.least), F.lit(0).cast("long"), lambda total, n: total + n)
     across = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.node") < F.col("b.node"))
                     & (F.col("a.component") != F.col("b.component"))
-                    & (F.least("a.n_common", "b.n_common") >= share * (F.col("a.n_shingles") + F.col("b.n_shingles")))
-                    & (F.abs(F.col("a.similarity") - F.col("b.similarity")) <= 1 - PERCENT / 100 + 1e-9)) \
+                    & (F.abs(F.col("a.similarity") - F.col("b.similarity")) <= 1 - PERCENT / 100 + 1e-9)
+                    & (most_common >= share * (F.col("a.n_shingles") + F.col("b.n_shingles")))) \
         .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
     return links.union(compared(across, sets).where("linked").select("a", "b"))
 
