@@ -156,7 +156,7 @@ def links_between(texts: DataFrame, classes: DataFrame) -> DataFrame:
     share = PERCENT / (100 + PERCENT) - 1e-9
     placed = placed.join(common_shingles(sets, placed.select("node").distinct()), "node")
     a, b = placed.alias("a"), placed.alias("b")
-    most_common = F.aggregate(F.zip_with("a.common", "b.common", F.least), F.lit(0).cast("long"), lambda total, n: total + n)
+    most_common = F.aggregate(F.zip_with("a.common", "b.common", lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda total, n: total + n)
     across = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.node") < F.col("b.node"))
                     & (F.col("a.component") != F.col("b.component"))
                     & (F.abs(F.col("a.similarity") - F.col("b.similarity")) <= 1 - PERCENT / 100 + 1e-9)

@@ -30,24 +30,51 @@ GROUPS = 256
 LOOKUPS = 64
 
 
+#: How byte-level vocabularies write bytes: printable ones as they are, others from U+0100 on.
+PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+WRITTEN = {b: chr(256 + n) for n, b in enumerate(sorted(set(range(256)) - set(PRINTABLE)))}
+
+
 class WordTokens(dict):
     """Token ids of words as bytes, found once for each word.
 
-    Holds for tokenizers that never join characters across white space.
+    A tokenizer that never joins characters across white space gives the same ids word by
+    word. Where it also lowers letters and then looks up bytes, a word of Latin letters can
+    skip all steps before that. Both are tried out on a few words first; other tokenizers
+    encode whole texts.
     """
 
     def __init__(self, path: str, most: int = 500_000):
         from tokenizers import Tokenizer
         self.tokenizer, self.most = Tokenizer.from_file(path), most
+        trial = ["Zoë", "naïve", "Word", "straße", "co-op", "it's", "x1.", "ÉTÉ"]
+        self.by_word = self.whole(" \n".join(trial)) == b"".join(map(self.whole, trial))
+        self.direct = all(self.whole(word) == self.looked_up(word) for word in trial if word.isalpha())
+
+    def whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def looked_up(self, word: str) -> bytes:
+        written = word.lower().encode().decode("latin-1").translate(WRITTEN)
+        return np.array([token.id for token in self.tokenizer.model.tokenize(written)], "<u4").tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+        text = word.decode("utf-8", "replace")
+        letters = text.rstrip(".,!?;:|")
+        if self.direct and text.isalpha() and max(text) < "\u0250" and text.lower().isalpha():
+            found = self.looked_up(text)
+        elif self.direct and letters != text and letters[-1:].isalpha():
+            found = self[letters.encode()] + self[text[len(letters):].encode()]
+        else:
+            found = self.whole(text)
         if len(self) >= self.most:
             self.clear()
-        found = self[word] = np.array(ids, "<u4").tobytes()
+        self[word] = found
         return found
 
     def encode(self, text: str) -> bytes:
+        if not self.by_word:
+            return self.whole(text)
         return b"".join(map(self.__getitem__, text.encode("utf-8", "replace").split()))
 
 
