@@ -34,7 +34,7 @@ IMAGE_WIDTH, IMAGE_LENGTH, BITS_PER_SAMPLE, COMPRESSION = 256, 257, 258, 259
 STRIP_OFFSETS, SAMPLES_PER_PIXEL, ROWS_PER_STRIP, STRIP_BYTE_COUNTS = 273, 277, 278, 279
 PLANAR_CONFIGURATION, PREDICTOR = 284, 317
 TILE_WIDTH, TILE_LENGTH, TILE_OFFSETS, TILE_BYTE_COUNTS = 322, 323, 324, 325
-SAMPLE_FORMAT = 339
+EXTRA_SAMPLES, SAMPLE_FORMAT = 338, 339
 MODEL_PIXEL_SCALE, MODEL_TIEPOINT, GDAL_NODATA = 33550, 33922, 42113
 
 # Byte size and struct code of each TIFF field type.
@@ -70,6 +70,8 @@ class Layout:
     scale_y: float
     nodata: int | None
     vintage: int | None
+    # Whether the last band says of each pixel if it is there (not 0) or only fills the image.
+    has_alpha: bool = False
 
 
 def _read_ifd(f, endian: str) -> dict[int, tuple]:
@@ -131,7 +133,8 @@ def read_layout(path: str, vintage_pattern: str = r"(\d{4})") -> Layout:
         block_w=block_w, block_h=block_h, offsets=list(offsets), counts=list(counts),
         origin_x=tie[3] - tie[0] * scale[0], origin_y=tie[4] + tie[1] * scale[1],
         scale_x=scale[0], scale_y=scale[1], nodata=nodata,
-        vintage=int(found.group(1)) if found else None)
+        vintage=int(found.group(1)) if found else None,
+        has_alpha=tags.get(EXTRA_SAMPLES, (0,))[-1] in (1, 2))
 
 
 def _decode_block(layout: Layout, raw: bytes, samples: int) -> np.ndarray:
@@ -182,9 +185,12 @@ def decode_blocks(layout: Layout, blocks: list[int]) -> pa.RecordBatch:
             values = values[:max(0, layout.height - row0), :max(0, layout.width - col0)]
             h, w, nb = values.shape
             flat = values.reshape(h * w, nb)
+            keep = np.ones(h * w, dtype=bool)
+            if layout.has_alpha:
+                nb -= 1
+                keep, flat = flat[:, nb] != 0, flat[:, :nb]
             missing = (flat == layout.nodata) if layout.nodata is not None else \
                 np.zeros_like(flat, dtype=bool)
-            keep = ~missing.all(axis=1)
             rr, cc = np.divmod(np.nonzero(keep)[0], w)
             xs.append(layout.origin_x + (col0 + cc + 0.5) * layout.scale_x)
             ys.append(layout.origin_y - (row0 + rr + 0.5) * layout.scale_y)
