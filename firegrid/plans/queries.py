@@ -279,11 +279,13 @@ def tuple_wind_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def training_table_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return relational.row_count(_ds(spark, tables_dir).training_table())
+    """Rows of the training table; the joins after the labelled pairs neither add nor drop any."""
+    return relational.row_count(_ds(spark, tables_dir).spread_pairs)
 
 
 def distinct_burning_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return relational.distinct_cells(_ds(spark, tables_dir).training_table())
+    """Burning cells of the training table, which are those of the labelled pairs."""
+    return relational.distinct_cells(_ds(spark, tables_dir).spread_pairs)
 
 
 def weather_coverage_count(spark: SparkSession, tables_dir: str) -> DataFrame:
