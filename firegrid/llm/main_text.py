@@ -25,6 +25,8 @@ from firegrid.llm.storage import stored
 #: A tree as rows of feature, threshold, next row if at most that, next row if more, and value.
 #: At a leaf, both next rows are the leaf itself.
 Tree = np.ndarray
+#: Pages that a task holds as trees at once.
+PAGES = 100
 
 
 def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,17 +93,21 @@ def margins(trees: list[Tree], features: np.ndarray) -> np.ndarray:
     return total
 
 
-def main_text_of(trees: list[Tree], html: str) -> str:
-    """The main text of a page, a line for each block."""
-    page = PageTree(html)
-    inner = page.elements[1:]
-    says = margins(trees, np.array([page.features(e) for e in inner], float)) > 0 if inner else []
-    kept = [True]
-    for element, own in zip(inner, says):
-        kept.append(bool(kept[element.parent] and own))
-    # Text outside of all elements belongs to the page's frame where there is an element to keep.
-    kept[0] = not any(kept[1:])
-    return page.text(kept)
+def main_texts_of(trees: list[Tree], htmls: list[str]) -> list[str]:
+    """The main text of each page, a line for each block. All pages' elements are judged at once."""
+    pages = [PageTree(html) for html in htmls]
+    features = [page.features(element) for page in pages for element in page.elements[1:]]
+    says = iter((margins(trees, np.array(features, float)) > 0).tolist() if features else [])
+    texts = []
+    for page in pages:
+        kept = [True]
+        for element in page.elements[1:]:
+            own = next(says)
+            kept.append(kept[element.parent] and own)
+        # Text outside of all elements belongs to the page's frame where there is an element to keep.
+        kept[0] = not any(kept[1:])
+        texts.append(page.text(kept))
+    return texts
 
 
 def main_texts(pages: DataFrame, trees: list[Tree]) -> DataFrame:
@@ -116,7 +122,8 @@ def main_texts(pages: DataFrame, trees: list[Tree]) -> DataFrame:
     """
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text_of(trees, html or "") for html in batch["html"].to_pylist()]
+            htmls = [html or "" for html in batch["html"].to_pylist()]
+            texts = [text for at in range(0, len(htmls), PAGES) for text in main_texts_of(trees, htmls[at:at + PAGES])]
             yield pa.RecordBatch.from_pydict({"page_id": batch["page_id"], "url": batch["url"], "text": pa.array(texts, pa.string())})
 
     return pages.select("page_id", "url", "html").mapInArrow(extract, "page_id long, url string, text string") \

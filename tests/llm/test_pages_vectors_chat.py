@@ -85,7 +85,7 @@ def test_main_text_of_known_layouts(trees):
         page, kept = PageTree(html), [False]
         for element in page.elements[1:]:
             kept.append({"main": True, "rest": False, None: kept[element.parent]}[element.label])
-        wanted, got = set(page.text(kept).split("\n")), set(main_text.main_text_of(trees, re.sub(r' data-part="\w+"', "", html)).split("\n"))
+        wanted, got = set(page.text(kept).split("\n")), set(main_text.main_texts_of(trees, [re.sub(r' data-part="\w+"', "", html)])[0].split("\n"))
         right += len(wanted & got)
         total += len(wanted | got)
     assert right >= 0.97 * total
@@ -105,8 +105,8 @@ def test_main_text_of_made_up_pages(trees):
     second&nbsp;part.<div class="ad">Buy now, cheap.</div><p>Last line of the article, with more words in it.</article>
     <section id="comments"><div class=comment><p>I like this article, thanks for it.</p></div></section><aside class="sidebar"><p>Other news, today.</p></aside>
     <form class=newsletter>Sign up <input></form><footer>&copy; me</footer><script>var a = "<p>no</p>";</script></body></html>"""
-    assert main_text.main_text_of(trees, page) == "Fish & chips\nFirst part, second part.\nLast line of the article, with more words in it."
-    assert [main_text.main_text_of(trees, h) for h in ("", "only  words", "<<<>", "</p></div>")][:2] == ["", "only words"]
+    assert main_text.main_texts_of(trees, [page])[0] == "Fish & chips\nFirst part, second part.\nLast line of the article, with more words in it."
+    assert main_text.main_texts_of(trees, ["", "only  words", "<<<>", "</p></div>"])[:2] == ["", "only words"]
 
 
 def test_perspectives(spark):
