@@ -10,8 +10,8 @@ Layout:
 - ``functions``: column expressions (WKT geometry, dates, wind terms, text packing).
 - ``operators``: DataFrame -> DataFrame steps (spatial joins, zonal statistics, spread
   tuples, stations and weather, nearest-station search, audits).
-- ``sources``: readers and writers (Parquet tables, delimited text, GeoJSON, zip
-  archives, GeoTIFF tiles, shapefiles).
+- ``sources``: readers and writers (Parquet tables, delimited text, JSON,
+  GeoJSON, GeoTIFF tiles).
 - ``plans``: end-to-end jobs and named queries that read a folder of source tables.
 - ``streaming``: Structured Streaming versions of the detection and weather jobs.
 """

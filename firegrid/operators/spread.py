@@ -79,28 +79,21 @@ def spread_pairs(daily: DataFrame, neighbours: DataFrame, pixel_cells: DataFrame
 
 
 def cell_vintage_features(cells: DataFrame, stats: DataFrame,
-                          per_cell: DataFrame | None = None,
                           vintages=tuple(schemas.VINTAGES)) -> DataFrame:
     """One row per grid cell and vintage: the cell's WKT as ``geometry`` and that
-    vintage's statistic arrays (null without pixels), plus any ``per_cell`` columns
-    keyed by ``fid``."""
+    vintage's statistic arrays (null without pixels)."""
     base = cells.select("fid", F.col("wkt").alias("geometry"),
                         F.explode(F.array(*[F.lit(v) for v in vintages])).alias("vintage"))
-    feats = base.join(stats, ["fid", "vintage"], "left")
-    if per_cell is not None:
-        feats = feats.join(per_cell, "fid", "left")
-    return feats
+    return base.join(stats, ["fid", "vintage"], "left")
 
 
-def attach_features(tuples: DataFrame, features: DataFrame, extra: list[str] | None = None
-                    ) -> DataFrame:
+def attach_features(tuples: DataFrame, features: DataFrame) -> DataFrame:
     """Attach burning-cell and neighbour features for the tuple's vintage.
 
     Left joins on unique keys: no tuple is added or lost. Neighbour columns get a
     ``Neighbour_`` prefix.
     """
-    extra = extra or []
-    cols = ["geometry", *STAT_COLUMNS, *extra]
+    cols = ["geometry", *STAT_COLUMNS]
     own = features.select(F.col("fid").alias("polygon_id"), "vintage", *cols)
     other = prefix_columns(features.select(F.col("fid").alias("Neighbour"), "vintage",
                                            *cols), "Neighbour_", keep=("Neighbour", "vintage"))
@@ -115,13 +108,47 @@ SPREAD_TUPLE_COLUMNS = [
 ]
 
 
-def spread_tuples(pairs: DataFrame, features: DataFrame, extra: list[str] | None = None
-                  ) -> DataFrame:
+def spread_tuples(pairs: DataFrame, features: DataFrame) -> DataFrame:
     """Labelled pairs with the vintage of the fire date and both cells' features."""
-    with_vintage = pairs.withColumn("vintage", D.vintage_of("acq_date"))
-    return attach_features(with_vintage, features, extra)
+    return attach_features(pairs.withColumn("vintage", D.vintage_of("acq_date")), features)
 
 
 def select_vintage(tuples: DataFrame, vintage: int) -> DataFrame:
     """The slice of one vintage, without the vintage column."""
     return tuples.filter(F.col("vintage") == vintage).drop("vintage")
+
+
+# Compass directions by eighths of a full turn, clockwise from north.
+DIRECTIONS = ["N", "NE", "E", "SE", "S", "SW", "W", "NW"]
+
+
+def spread_history(daily: DataFrame, neighbours: DataFrame, centroids: DataFrame) -> DataFrame:
+    """How often fire reached each neighbour the day after its cell burned, by year.
+
+    One row per cell, calendar year in which it burned, and filled neighbour slot. Repeated
+    adjacency rows count once. ``direction`` is the compass direction closest to the one
+    from the cell's centroid to the neighbour's, null if one is missing or both coincide.
+    """
+    slots = neighbours.dropDuplicates(["fid"]).select(
+        F.col("fid").alias("polygon_id"),
+        F.posexplode(F.array(*schemas.NEIGHBOUR_SLOTS)).alias("pos", "Neighbour")) \
+        .filter(F.col("Neighbour").isNotNull())
+    reached = daily.filter(F.col("frp") > 0).select(
+        F.col("polygon_id").alias("Neighbour"), F.date_sub("acq_date", 1).alias("acq_date"),
+        F.lit(1).alias("reached"))
+    counted = (daily.filter(F.col("frp").isNotNull()).select("polygon_id", "acq_date")
+               .join(slots, "polygon_id").join(reached, ["Neighbour", "acq_date"], "left")
+               .groupBy("polygon_id", F.year("acq_date").alias("season"),
+                        (F.col("pos") + 1).cast("int").alias("slot"), "Neighbour")
+               .agg(F.count(F.lit(1)).alias("n_fire_days"), F.count("reached").alias("n_reached")))
+    own = centroids.select(F.col("fid").alias("polygon_id"), F.col("centroid_x").alias("x"),
+                           F.col("centroid_y").alias("y"))
+    other = centroids.select(F.col("fid").alias("Neighbour"), F.col("centroid_x").alias("to_x"),
+                             F.col("centroid_y").alias("to_y"))
+    east, north = F.col("to_x") - F.col("x"), F.col("to_y") - F.col("y")
+    eighth = F.pmod(F.round(F.degrees(F.atan2(east, north)) / 45), F.lit(8)).cast("int")
+    direction = F.when((east != 0) | (north != 0), F.get(F.array(*map(F.lit, DIRECTIONS)), eighth))
+    return (counted.join(own, "polygon_id", "left").join(other, "Neighbour", "left")
+            .select("polygon_id", "season", "slot", "Neighbour", direction.alias("direction"),
+                    "n_fire_days", "n_reached",
+                    (F.col("n_reached") / F.col("n_fire_days")).alias("spread_share")))

@@ -15,10 +15,10 @@ Stages:
 1. detections -> cells (strict point-in-polygon) -> mean FRP per cell-day;
 2. raster pixels -> cells (half-open membership) -> zonal statistics per vintage;
 3. burning cell-days x delivered neighbour slots -> next-day labels;
-4. per (cell, vintage) features: WKT, statistics, first decimal vertex, centroid and
-   nearest active station;
+4. per cell: first decimal vertex, centroid and nearest active station;
 5. station catalogue -> active US stations -> daily weather 2012-2022;
-6. tuples + burning cell's station weather on the fire day + wind term.
+6. labelled pairs + burning cell's station weather on the fire day + wind term;
+7. both cells' WKT and land statistics of the fire's vintage, joined last.
 """
 
 from __future__ import annotations
@@ -34,10 +34,9 @@ from firegrid.functions import geometry as G
 from firegrid.functions import wind as W
 from firegrid.operators import nearest, relational, spatial, spread, stations, zonal
 from firegrid.session import scratch_path
+from firegrid.sources.folders import delete_folder
 from firegrid.sources.tables import Tables
 
-FEATURE_EXTRAS = ["first_lon", "first_lat", "centroid_x", "centroid_y", "station_id"]
-
 TRAINING_COLUMNS = (spread.SPREAD_TUPLE_COLUMNS + schemas.WEATHER_MEASURES + ["wcomp"])
 
 
@@ -54,6 +53,7 @@ class FireSpreadDataset:
         self.tiles_per_degree = tiles_per_degree
         self.cutoff = cutoff
         self.radius = radius
+        self._scratch: list[str] = []
 
     # --- sources -------------------------------------------------------------------
     @cached_property
@@ -90,10 +90,16 @@ class FireSpreadDataset:
         if not self.shared:
             return df
         path = scratch_path(self.spark, name)
+        self._scratch.append(path)
         df.write.parquet(path)
         return self.spark.read.parquet(path)
 
-    # --- fire -------------------------------------------------------------------------
+    def delete_scratch(self) -> None:
+        """Delete the shared tables that this object wrote. Its DataFrames that read them
+        can't be used after that."""
+        while self._scratch:
+            delete_folder(self.spark, self._scratch.pop())
+
     # --- grid geometry -------------------------------------------------------------
     @cached_property
     def parsed_cells(self) -> DataFrame:
@@ -204,35 +210,37 @@ class FireSpreadDataset:
 
     @cached_property
     def features(self) -> DataFrame:
-        return spread.cell_vintage_features(self.cells, self.zonal_statistics, self.per_cell)
-
-    @cached_property
-    def tuples_enriched(self) -> DataFrame:
-        """Spread tuples with both cells' extras (vertex, centroid, station)."""
-        return spread.spread_tuples(self.spread_pairs, self.features, FEATURE_EXTRAS)
+        return spread.cell_vintage_features(self.cells, self.zonal_statistics)
 
     @cached_property
     def spread_tuples(self) -> DataFrame:
-        return self.tuples_enriched.select(*spread.SPREAD_TUPLE_COLUMNS)
+        return spread.spread_tuples(self.spread_pairs, self.features).select(
+            *spread.SPREAD_TUPLE_COLUMNS)
 
     @cached_property
-    def tuples_with_weather_enriched(self) -> DataFrame:
-        """Tuples + the burning cell's station weather on the fire day.
+    def pairs_with_weather(self) -> DataFrame:
+        """Labelled pairs + the burning cell's station weather on the fire day.
 
-        ``_has_weather`` marks tuples whose station has a row that day (all measures of
-        that row may still be null).
+        Rows are still narrow here: they hold both cells' first vertex and centroid, but no
+        outline or land statistics. ``_has_weather`` marks pairs whose station has a row that
+        day (all measures of that row may still be null).
         """
-        return relational.attach_weather(self.tuples_enriched, self.station_weather,
-                                         schemas.WEATHER_MEASURES)
+        own = self.per_cell.withColumnRenamed("fid", "polygon_id")
+        other = relational.prefix_columns(
+            self.per_cell.drop("station_id").withColumnRenamed("fid", "Neighbour"),
+            "Neighbour_", keep=("Neighbour",))
+        placed = self.spread_pairs.join(own, "polygon_id", "left").join(other, "Neighbour", "left")
+        return relational.attach_weather(placed, self.station_weather, schemas.WEATHER_MEASURES)
 
     @cached_property
     def spread_tuples_with_weather(self) -> DataFrame:
-        return self.tuples_with_weather_enriched.select(
+        return spread.spread_tuples(self.pairs_with_weather, self.features).select(
             *spread.SPREAD_TUPLE_COLUMNS, "station_id", *schemas.WEATHER_MEASURES)
 
     @cached_property
     def wind_terms(self) -> DataFrame:
-        t = self.tuples_with_weather_enriched
+        """Labelled pairs with weather, bearings and wind terms, without land statistics."""
+        t = self.pairs_with_weather
         b_compat = F.when(
             F.col("first_lon").isNotNull() & F.col("Neighbour_first_lon").isNotNull(),
             W.bearing("first_lon", "first_lat", "Neighbour_first_lon", "Neighbour_first_lat"))
@@ -246,9 +254,13 @@ class FireSpreadDataset:
                                                                         "bearing_physical")))
 
     def training_table(self, convention: str = "compat") -> DataFrame:
-        """The final dataset; ``convention`` picks the wind term (see ``functions.wind``)."""
+        """The final dataset; ``convention`` picks the wind term (see ``functions.wind``).
+
+        Land statistics, the widest columns by far, are joined last.
+        """
         if convention not in ("compat", "physical"):
             raise ValueError(f"unknown wind convention {convention!r}")
-        return self.wind_terms.select(
-            *spread.SPREAD_TUPLE_COLUMNS, *schemas.WEATHER_MEASURES,
-            F.col(f"wcomp_{convention}").alias("wcomp"))
+        narrow = self.wind_terms.select(
+            "polygon_id", "acq_date", "frp", "Neighbour", "Neighbour_frp",
+            *schemas.WEATHER_MEASURES, F.col(f"wcomp_{convention}").alias("wcomp"))
+        return spread.spread_tuples(narrow, self.features).select(*TRAINING_COLUMNS)

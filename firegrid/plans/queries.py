@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from firegrid import schemas
 from firegrid.functions import geometry as G
-from firegrid.operators import audits, nearest, relational, spatial, stations, zonal
+from firegrid.operators import audits, nearest, relational, spatial, spread, stations, zonal
 from firegrid.operators.raster import clip_raster as _clip_raster
 from firegrid.plans.dataset import FireSpreadDataset
 from firegrid.session import scratch_path
@@ -133,6 +133,12 @@ def spread_rate_by_vintage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.spread_rate(_ds(spark, tables_dir).spread_tuples, "vintage")
 
 
+def cell_spread_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cell, year and neighbour: how often fire got there the next day, and which way."""
+    ds = _ds(spark, tables_dir)
+    return spread.spread_history(ds.burning_cell_days, ds.neighbours, ds.parsed_cells)
+
+
 # --- stations and weather --------------------------------------------------------
 
 # Reference SQL: US stations whose daily record ends on or after 2012-01-01, flattened.
@@ -290,11 +296,11 @@ def distinct_burning_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weather_coverage_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tuples that find weather for their cell on the fire day."""
-    return relational.weather_coverage(_ds(spark, tables_dir).tuples_with_weather_enriched)
+    return relational.weather_coverage(_ds(spark, tables_dir).pairs_with_weather)
 
 
 def weather_missing_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audits.weather_missing(_ds(spark, tables_dir).tuples_with_weather_enriched)
+    return audits.weather_missing(_ds(spark, tables_dir).pairs_with_weather)
 
 
 def wind_term_null_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,17 +3,13 @@ tests)."""
 
 from __future__ import annotations
 
-import io
 import json
-import struct
-import zipfile
 
-import numpy as np
 import pytest
 from pyspark.sql import types as T
 
 from firegrid.functions import text
-from firegrid.sources import archives, geojson, shapefile
+from firegrid.sources import geojson
 
 
 def test_centroid_rows_parse_both_coordinates(spark):
@@ -26,61 +22,6 @@ def test_centroid_rows_parse_both_coordinates(spark):
                    (None, None, None, None)]
 
 
-def test_polygon_rings_group_holes_with_their_shell():
-    shell = np.array([[0, 0], [0, 4], [4, 4], [4, 0], [0, 0]], float)      # clockwise
-    hole = np.array([[1, 1], [2, 1], [2, 2], [1, 2], [1, 1]], float)       # counter-clockwise
-    other = np.array([[10, 0], [10, 1], [11, 1], [11, 0], [10, 0]], float)  # clockwise
-    assert shapefile.polygon_wkt([shell, hole]) == (
-        "POLYGON ((0 0, 0 4, 4 4, 4 0, 0 0), (1 1, 2 1, 2 2, 1 2, 1 1))")
-    assert shapefile.polygon_wkt([shell, other, hole]).startswith(
-        "MULTIPOLYGON (((0 0, 0 4, 4 4, 4 0, 0 0), (1 1,")
-
-
-def _shp(records):
-    body = b""
-    for i, rec in enumerate(records, start=1):
-        body += struct.pack(">ii", i, len(rec) // 2) + rec
-    return b"\0" * 100 + body
-
-
-def test_shapefile_layer_with_null_shape_and_deleted_record(spark, tmp_path):
-    ring = np.array([[0, 0], [0, 1], [1, 1], [1, 0], [0, 0]], "<f8")
-    poly = (struct.pack("<i4d2i", 5, 0, 0, 1, 1, 1, 5) + struct.pack("<i", 0)
-            + ring.tobytes())
-    null = struct.pack("<i", 0)
-    fields = [(b"fid", 5), (b"name", 8)]
-    header = struct.pack("<B3BIHH20x", 3, 126, 1, 1, 3, 32 + 32 * len(fields) + 1, 1 + 13)
-    desc = b"".join(n.ljust(11, b"\0") + b"C" + b"\0" * 4 + bytes([w, 0]) + b"\0" * 14
-                    for n, w in fields) + b"\x0d"
-    recs = b" " + b"   7" .rjust(5) + b"alpha".ljust(8) \
-        + b"*" + b"8".rjust(5) + b"gone".ljust(8) \
-        + b" " + b"9".rjust(5) + b"".ljust(8)
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w") as z:
-        z.writestr("layer/cells.shp", _shp([poly, poly, null]))
-        z.writestr("layer/cells.dbf", header + desc + recs + b"\x1a")
-    (tmp_path / "cells.zip").write_bytes(buf.getvalue())
-    df = shapefile.attribute_columns(shapefile.ingest_shapefiles(spark, str(tmp_path)),
-                                     {"fid": "long"})
-    got = sorted((r.fid, r.geometry, r.attributes["name"]) for r in df.collect())
-    assert got == [(7, "POLYGON ((0 0, 0 1, 1 1, 1 0, 0 0))", "alpha"), (9, None, "")]
-
-
-def test_archives_list_every_member_and_keep_matches(spark, tmp_path):
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w") as z:
-        z.writestr("d/land.tif", b"II*\0payload")
-        z.writestr("d/land.xml", b"<meta/>")
-        z.writestr("d/", b"")
-    (tmp_path / "a.zip").write_bytes(buf.getvalue())
-    (tmp_path / "notes.txt").write_text("not an archive")
-    rows = sorted(archives.extract_archives(spark, str(tmp_path)).collect(),
-                  key=lambda r: r.member)
-    assert [(r.member, r.kept, r.size) for r in rows] == [("d/land.tif", True, 11),
-                                                          ("d/land.xml", False, 7)]
-    assert bytes(rows[0].content) == b"II*\0payload" and rows[1].content is None
-
-
 @pytest.mark.parametrize("per_line", [False, True])
 def test_geojson_points_and_other_geometries(spark, tmp_path, per_line):
     feats = [
