@@ -1,4 +1,4 @@
-"""Readers for the source tables and for delimited text, always with explicit schemas."""
+"""Readers for the source tables, always with explicit schemas, and for point text."""
 
 from __future__ import annotations
 
@@ -57,21 +57,6 @@ class Tables:
         raise AttributeError(name)
 
 
-def read_delimited(spark: SparkSession, path: str, sep: str = ",", header: bool = True,
-                   schema: T.StructType | None = None) -> DataFrame:
-    """CSV/TSV file or folder. With a schema nothing is inferred; without one, types
-    are inferred from the data (slow on large input, so pass a schema in production)."""
-    reader = spark.read.option("sep", sep).option("header", header)
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", True).csv(path)
-
-
-def read_adjacency(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """Headerless adjacency text: ``fid`` then up to eight neighbour ids."""
-    return spark.read.option("sep", sep).schema(schemas.CELL_NEIGHBOURS).csv(path)
-
-
 def read_points(spark: SparkSession, path: str, x: str | None = None, y: str | None = None,
                 sep: str = ",", header: bool = False) -> DataFrame:
     """Point text: coordinates by column name, or the first two columns by default.
@@ -86,16 +71,3 @@ def read_points(spark: SparkSession, path: str, x: str | None = None, y: str | N
     rest = [c for c in cols if c not in (xs, ys)]
     return raw.select(F.col(xs).try_cast("double").alias("x"),
                       F.col(ys).try_cast("double").alias("y"), *rest)
-
-
-def read_station_catalog(spark: SparkSession, path: str, multiline: bool = True
-                         ) -> DataFrame:
-    """Station catalogue JSON (one array, or JSON lines with ``multiline=False``) with
-    the nested schema: localised names as a map, location and inventory as structs."""
-    return (spark.read.schema(schemas.WEATHER_STATIONS)
-            .option("multiLine", multiline).option("dateFormat", "yyyy-MM-dd").json(path))
-
-
-def read_observation_archives(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Several yearly observation archives (Parquet) scanned as one table."""
-    return spark.read.schema(schemas.DAILY_OBSERVATIONS).parquet(*paths)
