@@ -69,7 +69,10 @@ def exact_duplicates(docs: DataFrame, width: int = 1) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The documents without those whose text an identical, kept document repeats.
 
-    All columns stay as they are.
+    All columns stay as they are. Where rows of different texts share a ``doc_id``, each is
+    judged by its own text.
     """
-    dropped = exact_duplicates(docs).where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped_id"]), "left_anti")
+    dropped = exact_duplicates(docs).where(~F.col("kept")).select(
+        F.col("doc_id").alias("dropped_id"), F.col("text_sha256").alias("dropped_text"))
+    text = F.sha2(F.coalesce(docs["text"], F.lit("")), 256)
+    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped_id"]) & (text == dropped["dropped_text"]), "left_anti")

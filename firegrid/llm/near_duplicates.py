@@ -86,7 +86,7 @@ def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             nodes.append(node)
             bands.append(minhash.bands(items) if len(items) else None)
         yield pa.RecordBatch.from_pydict({
-            "doc_id": batch["doc_id"], "n_shingles": pa.array(sizes, pa.int64()), "set_id": pa.array(names, pa.binary()),
+            "doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "n_shingles": pa.array(sizes, pa.int64()), "set_id": pa.array(names, pa.binary()),
             "node": pa.array(nodes, pa.int64()), "bands": pa.array(bands, pa.list_(pa.int64()))})
 
 
@@ -165,6 +165,24 @@ def links_between(texts: DataFrame, classes: DataFrame) -> DataFrame:
     return links.union(compared(across, sets).where("linked").select("a", "b"))
 
 
+def judged_texts(docs: DataFrame) -> DataFrame:
+    """What ``near_duplicates`` returns, and ``text_hash``, which tells rows of one ``doc_id`` apart."""
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    sketches = stored(texts.mapInArrow(
+        sketched, "doc_id long, text_hash long, n_shingles long, set_id binary, node long, bands array<long>"), "near-duplicate-sketches")
+    # Documents with the same set are one node of the graph.
+    classes = stored(sketches.where("n_shingles > 0").groupBy("set_id", "node").agg(
+        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")),
+        "near-duplicate-classes")
+    found = components(links_between(texts.drop("text_hash"), classes))
+    placed = classes.join(found, "node", "left").select("set_id", "first_id", F.coalesce("component", "node").alias("component"))
+    smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    groups = placed.join(smallest, "component").select("set_id", "component_id")
+    return sketches.select("doc_id", "text_hash", "n_shingles", "set_id").join(groups, "set_id", "left") \
+        .withColumn("component_id", F.coalesce("component_id", "doc_id")) \
+        .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_hash")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document with the group of near duplicates that it belongs to.
 
@@ -180,23 +198,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ``doc_id`` stays only in a group without any id. An empty table gives an empty result,
     and other columns are ignored.
     """
-    texts = docs.select("doc_id", "text")
-    sketches = stored(texts.mapInArrow(
-        sketched, "doc_id long, n_shingles long, set_id binary, node long, bands array<long>"), "near-duplicate-sketches")
-    # Documents with the same set are one node of the graph.
-    classes = stored(sketches.where("n_shingles > 0").groupBy("set_id", "node").agg(
-        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")),
-        "near-duplicate-classes")
-    found = components(links_between(texts, classes))
-    placed = classes.join(found, "node", "left").select("set_id", "first_id", F.coalesce("component", "node").alias("component"))
-    smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = placed.join(smallest, "component").select("set_id", "component_id")
-    return sketches.select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left") \
-        .withColumn("component_id", F.coalesce("component_id", "doc_id")) \
-        .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+    return judged_texts(docs).drop("text_hash")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group of near duplicates, with all its columns as they are."""
-    dropped = near_duplicates(docs).where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped_id"]), "left_anti")
+    dropped = judged_texts(docs).where(~F.col("kept")).select(
+        F.col("doc_id").alias("dropped_id"), F.col("text_hash").alias("dropped_text")).distinct()
+    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped_id"]) & (F.xxhash64(docs["text"]) == dropped["dropped_text"]), "left_anti")

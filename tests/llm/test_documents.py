@@ -224,3 +224,11 @@ def test_stages_keep_columns_and_clean_documents(spark):
     for step in (exact_duplicates.drop_exact_duplicates, near_duplicates.drop_near_duplicates):
         result = step(docs)
         assert result.columns == docs.columns and result.count() == 30
+
+
+def test_rows_that_share_an_id_are_dropped_by_their_own_text(spark):
+    # Made-up texts: one of id 5's rows repeats another document, the other stands alone.
+    repeated, alone = "a b c d e f g h i j", "k l m n o p q r s t"
+    docs = spark.createDataFrame([(5, repeated), (5, alone), (3, repeated), (9, repeated)], "doc_id long, text string")
+    assert {tuple(r) for r in exact_duplicates.drop_exact_duplicates(docs).collect()} == {(9, repeated), (5, alone)}
+    assert {tuple(r) for r in near_duplicates.drop_near_duplicates(docs).collect()} == {(3, repeated), (5, alone)}
