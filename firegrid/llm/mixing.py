@@ -1,19 +1,23 @@
 """Mixing the sources of a corpus to target shares of source, language and topic.
 
 The documents' tokens are summed by source, language and topic. Iterative proportional
-fitting then finds one factor for each source, language and topic, so that the weighted
-tokens meet all three sets of target shares at once. A document's weight is the product of
-its three factors, and the sample keeps it with a probability in proportion to that.
+fitting then scales the weights of one dimension's values after the other, until the weighted
+tokens meet all three sets of target shares at once. The sample keeps a document with a
+probability in proportion to the weight of its combination.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firegrid.llm.storage import stored
 
 DIMENSIONS = ("source", "lang", "topic")
+#: Up to so many combinations of values, a few megabytes, are fitted in one task.
+FEW_CELLS = 100_000
+#: Rounds of fitting between two looks at what is still missed.
+ROUNDS_AT_ONCE = 5
 
 #: Topics by the first expression that the text matches; the rest is "general".
 TOPIC_PATTERNS = {
@@ -43,37 +47,39 @@ def tempered_shares(cells: DataFrame, dimension: str, temperature: float) -> Dat
     return powered.select(dimension, (F.col("power") / F.lit(total)).alias("share"))
 
 
-def fitted_factors(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-3,
-                   rounds: int = 50) -> tuple[dict[str, DataFrame], float]:
-    """One factor for each value of each dimension, and the largest relative miss left.
+def fitted_weights(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-3,
+                   rounds: int = 50) -> tuple[DataFrame, float]:
+    """``cells`` with the ``weight`` of each combination, and the largest relative miss left.
 
-    ``cells`` has the tokens of each combination of values, ``targets`` a table of
-    ``share`` for each dimension. Every step makes one dimension exact; rounds go on until
-    the others are within ``tolerance`` too.
+    ``cells`` has the tokens of each combination of values, ``targets`` a table of ``share``
+    for each dimension; a value without a share gets weight 0. Every step makes one dimension
+    exact; rounds go on until the others are within ``tolerance`` too.
     """
-    factors = {d: targets[d].select(d, F.lit(1.0).alias(f"{d}_factor")) for d in targets}
-    # Meeting one dimension's shares keeps the sum of all weighted tokens as it is.
-    total = F.lit(cells.agg(F.sum("n_tokens")).first()[0])
+    total = F.lit(float(cells.agg(F.sum("n_tokens")).first()[0] or 0))
+    for d in DIMENSIONS:
+        cells = cells.join(targets[d].select(d, F.col("share").alias(f"{d}_share")), d, "left").fillna(0.0, [f"{d}_share"])
+    cells = cells.withColumn("weight", F.lit(1.0))
     miss = float("inf")
-    for _ in range(rounds):
-        miss = 0.0
-        for d in targets:
-            weighted = F.col("n_tokens").cast("double")
-            joined = cells
-            for other in targets:
-                joined = joined.join(factors[other], other)
-                weighted = weighted * F.col(f"{other}_factor")
-            now = joined.groupBy(d, f"{d}_factor").agg(F.sum(weighted).alias("weighted"))
-            aim = F.col("share") * total
-            step = now.join(targets[d], d).select(
-                d, (F.col(f"{d}_factor") * aim / F.col("weighted")).alias(f"{d}_factor"),
-                F.abs(F.col("weighted") / aim - 1).alias("miss"))
-            step = stored(step, "mixing-factors")
-            miss = max(miss, step.agg(F.max("miss")).first()[0] or 0.0)
-            factors[d] = step.drop("miss")
+    for _ in range(0, rounds, ROUNDS_AT_ONCE):
+        for d in DIMENSIONS * ROUNDS_AT_ONCE:
+            aim, now = F.col(f"{d}_share") * total, weighted_tokens(d)
+            cells = cells.withColumn("weight", F.when(now > 0, F.col("weight") * aim / now).otherwise(0.0))
+        cells = few_tasks(stored(cells, "mixing-weights"))
+        misses = [F.when(F.col(f"{d}_share") > 0, F.abs(weighted_tokens(d) / (F.col(f"{d}_share") * total) - 1)) for d in DIMENSIONS]
+        miss = cells.select(F.greatest(*misses).alias("miss")).agg(F.max("miss")).first()[0] or 0.0
         if miss <= tolerance:
             break
-    return factors, miss
+    return cells.select(*DIMENSIONS, "n_tokens", "weight"), miss
+
+
+def weighted_tokens(dimension: str) -> Column:
+    """The weighted tokens of all combinations with the same value of a dimension."""
+    return F.sum(F.col("n_tokens") * F.col("weight")).over(Window.partitionBy(dimension))
+
+
+def few_tasks(cells: DataFrame) -> DataFrame:
+    """The same rows, in one task where they are few: its steps then need no shuffle."""
+    return cells.coalesce(1) if cells.count() <= FEW_CELLS else cells
 
 
 def mixed(docs: DataFrame, targets: dict[str, DataFrame] | None = None, temperature: float = 0.9,
@@ -90,17 +96,12 @@ def mixed(docs: DataFrame, targets: dict[str, DataFrame] | None = None, temperat
     they get probability 1, as they add no tokens. Rows with the same ``doc_id`` share one
     draw. An empty table gives an empty result, and other columns are ignored.
     """
-    each = described(docs)
+    each = stored(described(docs), "mixing-documents")
     cells = stored(each.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("n_tokens")), "mixing-cells")
-    filled = cells.where("n_tokens > 0")
-    targets = targets or {d: stored(tempered_shares(filled, d, temperature), "mixing-targets") for d in DIMENSIONS}
-    factors, _ = fitted_factors(filled, targets)
-    weights = filled
-    for d in DIMENSIONS:
-        weights = weights.join(factors[d], d)
-    weights = stored(weights.select(*DIMENSIONS, (F.col("source_factor") * F.col("lang_factor") * F.col("topic_factor"))
-                                    .alias("weight")), "mixing-weights")
-    largest = weights.agg(F.max("weight")).first()[0]
+    filled = few_tasks(cells.where("n_tokens > 0"))
+    targets = targets or {d: tempered_shares(filled, d, temperature) for d in DIMENSIONS}
+    weights = fitted_weights(filled, targets)[0].drop("n_tokens")
+    largest = weights.agg(F.max("weight")).first()[0] or 1.0
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     return each.join(weights, list(DIMENSIONS), "left") \
         .withColumn("probability", F.coalesce(F.col("weight") / F.lit(largest), F.lit(1.0))) \

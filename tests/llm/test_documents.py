@@ -209,12 +209,26 @@ def test_mixing_factors_against_numpy(spark):
     shares = [np.array(s) for s in ([.1, .2, .3, .4], [.5, .3, .2], [.6, .4])]
     targets = {d: spark.createDataFrame([(f"{d[0]}{i}", float(x)) for i, x in enumerate(s)], f"{d} string, share double")
                for d, s in zip(mixing.DIMENSIONS, shares)}
-    factors, miss = mixing.fitted_factors(cells, targets)
-    a, b, c = (np.array([r[1] for r in factors[d].orderBy(d).collect()]) for d in mixing.DIMENSIONS)
-    weighted = tokens * a[:, None, None] * b[:, None] * c / tokens.sum()
-    assert miss <= 1e-3
+    weights, miss = mixing.fitted_weights(cells, targets)
+    found = np.zeros(tokens.shape)
+    for r in weights.collect():
+        found[tuple(int(r[d][1:]) for d in mixing.DIMENSIONS)] = r["weight"]
+    a, b, c = np.ones((4, 1, 1)), np.ones((1, 3, 1)), np.ones((1, 1, 2))
+    for _ in range(200):
+        for factor, axis in ((a, 0), (b, 1), (c, 2)):
+            now = (tokens * a * b * c).sum(axis=tuple({0, 1, 2} - {axis})) / tokens.sum()
+            factor *= (shares[axis] / now).reshape(factor.shape)
+    assert miss <= 1e-3 and np.abs(found / (a * b * c) - 1).max() < 5e-3
     for axis, share in enumerate(shares):
-        assert np.abs(weighted.sum(axis=tuple({0, 1, 2} - {axis})) - share).max() < 1e-3
+        assert np.abs((tokens * found / tokens.sum()).sum(axis=tuple({0, 1, 2} - {axis})) - share).max() < 1e-3
+
+
+def test_values_without_a_target_share_are_left_out(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, "some words", "ab"[i % 2], "en") for i in range(20)], "doc_id long, text string, source string, lang string")
+    targets = {d: spark.createDataFrame([(v, 1.0)], f"{d} string, share double") for d, v in (("source", "a"), ("lang", "en"), ("topic", "general"))}
+    for few in (mixing.FEW_CELLS, 0):
+        monkeypatch.setattr(mixing, "FEW_CELLS", few)
+        assert {(r["source"], r["sampled"]) for r in mixing.mixed(docs, targets).collect()} == {("a", True), ("b", False)}
 
 
 def test_stages_keep_columns_and_clean_documents(spark):
