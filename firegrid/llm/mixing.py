@@ -2,8 +2,8 @@
 
 The documents' tokens are summed by source, language and topic. Iterative proportional
 fitting then scales the weights of one dimension's values after the other, until the weighted
-tokens meet all three sets of target shares at once. The sample keeps a document with a
-probability in proportion to the weight of its combination.
+tokens meet all three sets of target shares at once. The sample holds each document as often,
+on average, as the weight of its combination says: heavy ones are repeated, light ones drawn.
 """
 
 from __future__ import annotations
@@ -32,11 +32,16 @@ def topic(text: Column) -> Column:
     return F.coalesce(*[F.when(text.rlike(p), F.lit(name)) for name, p in TOPIC_PATTERNS.items()], F.lit("general"))
 
 
+def named(value: Column) -> Column:
+    """A source or language as text."""
+    return F.coalesce(value.cast("string"), F.lit("unknown"))
+
+
 def described(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the three dimensions and the number of words of each document."""
+    """``doc_id``, a hash of the text, the three dimensions and the number of words of each document."""
     text = F.coalesce("text", F.lit(""))
     return docs.select(
-        "doc_id", *[F.coalesce(F.col(c).cast("string"), F.lit("unknown")).alias(c) for c in ("source", "lang")],
+        "doc_id", F.xxhash64("text").alias("text_hash"), *[named(F.col(c)).alias(c) for c in ("source", "lang")],
         topic(text).alias("topic"), F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("n_tokens"))
 
 
@@ -82,33 +87,48 @@ def few_tasks(cells: DataFrame) -> DataFrame:
     return cells.coalesce(1) if cells.count() <= FEW_CELLS else cells
 
 
+def drawn(docs: DataFrame, targets: dict[str, DataFrame] | None = None, temperature: float = 0.9,
+          seed: int = 17, size: float = 1.0) -> DataFrame:
+    """What ``mixed`` returns, and ``text_hash``, which tells rows of one ``doc_id`` apart."""
+    each = stored(described(docs), "mixing-documents")
+    cells = stored(each.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("n_tokens")), "mixing-cells")
+    filled = few_tasks(cells.where("n_tokens > 0"))
+    targets = targets or {d: tempered_shares(filled, d, temperature) for d in DIMENSIONS}
+    weights = fitted_weights(filled, targets)[0]
+    wanted, weighted = weights.where("weight > 0").agg(F.sum("n_tokens"), F.sum(F.col("n_tokens") * F.col("weight"))).first()
+    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    expected = F.coalesce(F.col("weight") * F.lit(size * (wanted or 1) / (weighted or 1)), F.lit(1.0))
+    return each.join(weights.drop("n_tokens"), list(DIMENSIONS), "left") \
+        .withColumn("expected", F.when(F.col("n_tokens") > 0, expected).otherwise(F.least(expected, F.lit(1.0)))) \
+        .withColumn("copies", F.floor("expected") + (draw < F.col("expected") - F.floor("expected")).cast("long")) \
+        .select("doc_id", *DIMENSIONS, "n_tokens", "weight", F.least("expected", F.lit(1.0)).alias("probability"),
+                (F.col("copies") > 0).alias("sampled"), "copies", "text_hash")
+
+
 def mixed(docs: DataFrame, targets: dict[str, DataFrame] | None = None, temperature: float = 0.9,
-          seed: int = 17) -> DataFrame:
+          seed: int = 17, size: float = 1.0) -> DataFrame:
     """Every document with its weight, its probability of being sampled and the outcome.
 
     ``targets`` gives a table of value and ``share`` for each dimension; by default the
-    corpus's own shares, tempered. Probabilities are weights over the largest weight, so
-    the expected tokens of the sample meet all targets, and the sample is the largest that
-    does. The draw is a hash of ``doc_id`` and ``seed``: the same whenever it is repeated.
+    corpus's own shares, tempered. ``size`` is the expected number of tokens in the sample,
+    repeats included, over those of all documents whose values have a share. The sample holds
+    a document in ``copies``, on average its weight scaled to that size. A rare combination
+    is thus repeated and doesn't lower the others, and the expected tokens meet the targets.
+    The draw is a hash of ``doc_id`` and ``seed``: the same whenever it is repeated.
 
     Odd input: a null source or language is the value "unknown". Documents without words
-    weigh in by their combination like others; where a combination holds no word at all,
-    they get probability 1, as they add no tokens. Rows with the same ``doc_id`` share one
+    weigh in by their combination like others, but are never repeated; where a combination
+    holds no word at all, they get probability 1, as they add no tokens. Rows with the same ``doc_id`` share one
     draw. An empty table gives an empty result, and other columns are ignored.
     """
-    each = stored(described(docs), "mixing-documents")
-    cells = stored(each.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("n_tokens")), "mixing-cells")
-    filled = few_tasks(cells.where("n_tokens > 0"))
-    targets = targets or {d: tempered_shares(filled, d, temperature) for d in DIMENSIONS}
-    weights = fitted_weights(filled, targets)[0].drop("n_tokens")
-    largest = weights.agg(F.max("weight")).first()[0] or 1.0
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return each.join(weights, list(DIMENSIONS), "left") \
-        .withColumn("probability", F.coalesce(F.col("weight") / F.lit(largest), F.lit(1.0))) \
-        .select("doc_id", *DIMENSIONS, "n_tokens", "weight", "probability", (draw < F.col("probability")).alias("sampled"))
+    return drawn(docs, targets, temperature, seed, size).drop("text_hash")
 
 
 def sample_mixed(docs: DataFrame) -> DataFrame:
-    """The sampled documents, with all their columns as they are."""
-    left_out = mixed(docs).where(~F.col("sampled")).select(F.col("doc_id").alias("left_out_id")).distinct()
-    return docs.join(left_out, docs["doc_id"].eqNullSafe(left_out["left_out_id"]), "left_anti")
+    """The sampled documents in as many copies as they are drawn, with all their columns as they are."""
+    changed = drawn(docs).where("copies != 1").select(
+        *[F.col(c).alias(f"mixed_{c}") for c in ("doc_id", "text_hash", "source", "lang", "copies")]).distinct()
+    same = docs["doc_id"].eqNullSafe(changed["mixed_doc_id"]) & (F.xxhash64(docs["text"]) == changed["mixed_text_hash"]) \
+        & (named(docs["source"]) == changed["mixed_source"]) & (named(docs["lang"]) == changed["mixed_lang"])
+    copies = F.array_repeat(F.lit(0), F.coalesce(changed["mixed_copies"], F.lit(1)).cast("int"))
+    return docs.join(changed, same, "left").select(*[docs[c] for c in docs.columns], F.explode(copies).alias("mixed_copy")).drop("mixed_copy")

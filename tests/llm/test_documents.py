@@ -6,7 +6,7 @@ import hashlib
 import os
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -246,3 +246,15 @@ def test_rows_that_share_an_id_are_dropped_by_their_own_text(spark):
     docs = spark.createDataFrame([(5, repeated), (5, alone), (3, repeated), (9, repeated)], "doc_id long, text string")
     assert {tuple(r) for r in exact_duplicates.drop_exact_duplicates(docs).collect()} == {(9, repeated), (5, alone)}
     assert {tuple(r) for r in near_duplicates.drop_near_duplicates(docs).collect()} == {(3, repeated), (5, alone)}
+
+
+def test_a_rare_source_does_not_lower_the_others(spark):
+    # Made-up texts: 400 of one source, and a single one of another.
+    docs = spark.createDataFrame([(i, f"twenty words {'more ' * 17}{i}", "common", "en") for i in range(400)] + [(400, "five words of its own", "rare", "en")],
+                                 "doc_id long, text string, source string, lang string")
+    rows = {r["doc_id"]: r for r in mixing.mixed(docs).collect()}
+    assert sum(r["sampled"] for r in rows.values()) >= 390
+    assert rows[400]["weight"] > 2 and rows[400]["copies"] >= 2
+    sample = mixing.sample_mixed(docs)
+    assert sample.columns == docs.columns
+    assert Counter(r["doc_id"] for r in sample.collect()) == Counter({i: r["copies"] for i, r in rows.items() if r["copies"]})
