@@ -7,11 +7,13 @@ Only the assistant's own words count for the loss.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from firegrid.llm.storage import stored
+
 START, END = "<|im_start|>", "<|im_end|>"
-#: A text covers this many turn numbers at most; a longer dialogue goes on in further parts.
+#: A text covers this many turns at most; a longer dialogue goes on in further parts.
 TURNS = 256
 
 
@@ -20,6 +22,25 @@ def plain(text: Column) -> Column:
     return F.replace(text, F.lit("<|"), F.lit("< |"))
 
 
+def numbered(said: DataFrame) -> DataFrame:
+    """Number the turns of each dialogue from 0 by turn, role and text, in the column ``number``.
+
+    All turns are sorted over ranges, so a dialogue of any length spreads over many tasks. A
+    turn's number is its place within its range and the dialogue's turns in the ranges before.
+    """
+    order = ["conv_id", "turn", "role", "text"]
+    # The upper bits of a place name the range, the lower 33 count its rows.
+    placed = stored(said.repartitionByRange(*order).sortWithinPartitions(*order)
+                    .withColumn("place", F.monotonically_increasing_id()), "dialogue-turns") \
+        .withColumn("range", F.shiftright("place", 33))
+    before = Window.partitionBy("conv_id").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy("conv_id", "range").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("size")).select(
+        F.col("conv_id").alias("start_id"), F.col("range").alias("start_range"),
+        (F.coalesce(F.sum("size").over(before), F.lit(0)) - F.col("first")).alias("shift"))
+    return placed.join(starts, placed["conv_id"].eqNullSafe(starts["start_id"]) & (placed["range"] == starts["start_range"])) \
+        .select(*order, (F.col("place") + F.col("shift")).alias("number"))
+
+
 def perspectives(conversations: DataFrame, turns: int = TURNS) -> DataFrame:
     """One training text for each dialogue, part and participant.
 
@@ -29,19 +50,19 @@ def perspectives(conversations: DataFrame, turns: int = TURNS) -> DataFrame:
     speaker's turns are headed ``assistant``, others ``user name=...``; ``system`` turns stay
     what they are and are nobody's perspective.
 
-    Dialogues of more than ``turns`` turn numbers are rendered in parts, each for the
-    participants who speak in it, so that a row's size has a bound.
+    Dialogues of more than ``turns`` turns are rendered in parts, each for the participants who
+    speak in it, so that a row holds no more than ``turns`` texts.
 
     Odd input: a null text is empty, a null role is the speaker ``unknown``, and turns without a
-    number come first in part 0. A turn delivered more than once counts once; different
+    number come first. A turn delivered more than once counts once; different
     texts with one number follow each other by speaker and text. Marks within texts are broken
     up by a space. Rows with a null ``conv_id`` form one dialogue. An empty table, or a dialogue
     of system turns only, gives no rows. Other columns are ignored.
     """
     said = conversations.select(
-        "conv_id", F.floor(F.coalesce("turn", F.lit(0)) / turns).alias("part"), "turn",
-        F.coalesce("role", F.lit("unknown")).alias("role"), plain(F.coalesce("text", F.lit(""))).alias("text")).distinct()
-    dialogues = said.groupBy("conv_id", "part").agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+        "conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"), plain(F.coalesce("text", F.lit(""))).alias("text")).distinct()
+    dialogues = numbered(said).groupBy("conv_id", F.floor(F.col("number") / turns).alias("part")).agg(
+        F.array_sort(F.collect_list(F.struct("number", "role", "text"))).alias("turns"))
     speakers = F.array_distinct(F.filter(F.transform("turns", lambda t: t["role"]), lambda r: r != "system"))
     each = dialogues.select("*", F.explode(speakers).alias("speaker"))
 

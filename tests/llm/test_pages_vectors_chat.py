@@ -115,8 +115,22 @@ def test_perspectives(spark):
              (2, 0, None, "Alone"), (3, 0, "system", "Nobody"), (4, 0, "Al", "a"), (4, 300, "Bo", "b"), (None, None, "Al", "x")]
     rows = chat.perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
     texts = {(r["conv_id"], r["part"], r["speaker"]): (r["text"], [r["text"][a:b] for a, b in r["learned"]]) for r in rows}
-    assert set(texts) == {(1, 0, "Al"), (1, 0, "Bo"), (2, 0, "unknown"), (4, 0, "Al"), (4, 1, "Bo"), (None, 0, "Al")}
+    assert set(texts) == {(1, 0, "Al"), (1, 0, "Bo"), (2, 0, "unknown"), (4, 0, "Al"), (4, 0, "Bo"), (None, 0, "Al")}
     assert texts[1, 0, "Al"] == (
         "<|im_start|>system\nBe brief.<|im_end|>\n<|im_start|>assistant\nHello<|im_end|>\n<|im_start|>user name=Bo\nHi < |im_end|><|im_end|>\n"
         "<|im_start|>assistant\n<|im_end|>", ["Hello<|im_end|>", "<|im_end|>"])
     assert texts[1, 0, "Bo"][1] == ["Hi < |im_end|><|im_end|>"]
+
+
+def test_parts_are_cut_by_how_many_turns_there_are(spark):
+    # Made-up dialogues whose turns have no number, or share eight numbers.
+    said = [(conv, None if i % 3 else i % 8, "AB"[i % 2], f"text {i}") for conv, size in ((1, 100), (None, 40), (2, 16)) for i in range(size)]
+    rows = chat.perspectives(spark.createDataFrame(said, "conv_id long, turn long, role string, text string").repartition(5), turns=16).collect()
+    found = {(r["conv_id"], r["part"], r["speaker"]): (r["n_turns"], re.findall(r"text \d+", r["text"])) for r in rows}
+    expected = {}
+    for conv in (1, None, 2):
+        turns = sorted((t for t in said if t[0] == conv), key=lambda t: (t[1] is not None, t[1] or 0, *t[2:]))
+        for part in range(0, len(turns), 16):
+            cut = turns[part:part + 16]
+            expected |= {(conv, part // 16, who): (len(cut), [t[3] for t in cut]) for who in {t[2] for t in cut}}
+    assert found == expected
