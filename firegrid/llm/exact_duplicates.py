@@ -66,13 +66,27 @@ def exact_duplicates(docs: DataFrame, width: int = 1) -> DataFrame:
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
+def one_of_each(docs: DataFrame, text: Column, judged: DataFrame) -> DataFrame:
+    """The documents to keep, and only one of those that share ``doc_id`` and text.
+
+    ``judged`` has ``doc_id``, a key of the text and ``kept`` for each document; ``text`` is
+    the same key as a column of ``docs``. Only texts that are delivered repeatedly are shuffled.
+    """
+    found = stored(judged.toDF("judged_id", "judged_text", "judged_kept").groupBy("judged_id", "judged_text").agg(
+        F.min("judged_kept").alias("judged_kept"), F.count(F.lit(1)).alias("judged_rows"))
+        .where("not judged_kept or judged_rows > 1"), "duplicates-found")
+    same = docs["doc_id"].eqNullSafe(F.col("judged_id")) & (text == F.col("judged_text"))
+    repeated = docs.join(found.where("judged_kept"), same, "left_semi").select(
+        docs["doc_id"].alias("id"), text.alias("key"), F.struct("*").alias("doc"))
+    return docs.join(found, same, "left_anti").union(
+        repeated.groupBy("id", "key").agg(F.first("doc").alias("doc")).select("doc.*"))
+
+
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents without those whose text an identical, kept document repeats.
+    """One document for each text, with all its columns as they are.
 
-    All columns stay as they are. Where rows of different texts share a ``doc_id``, each is
-    judged by its own text.
+    Where rows of different texts share a ``doc_id``, each is judged by its own text. Of rows
+    that share both, any one stays.
     """
-    dropped = exact_duplicates(docs).where(~F.col("kept")).select(
-        F.col("doc_id").alias("dropped_id"), F.col("text_sha256").alias("dropped_text"))
     text = F.sha2(F.coalesce(docs["text"], F.lit("")), 256)
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped_id"]) & (text == dropped["dropped_text"]), "left_anti")
+    return one_of_each(docs, text, exact_duplicates(docs).select("doc_id", "text_sha256", "kept"))

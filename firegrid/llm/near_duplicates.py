@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firegrid.llm.components import components
+from firegrid.llm.exact_duplicates import one_of_each
 from firegrid.llm.storage import stored
 from firegrid.llm.words import WordHasher, mixed_bits, not_space
 
@@ -166,7 +167,8 @@ def links_between(texts: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def judged_texts(docs: DataFrame) -> DataFrame:
-    """What ``near_duplicates`` returns, and ``text_hash``, which tells rows of one ``doc_id`` apart."""
+    """What ``near_duplicates`` returns, with ``text_hash``, which tells rows of one ``doc_id`` apart,
+    and ``component``, which names the group and is null for texts without words."""
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     sketches = stored(texts.mapInArrow(
         sketched, "doc_id long, text_hash long, n_shingles long, set_id binary, node long, bands array<long>"), "near-duplicate-sketches")
@@ -177,10 +179,10 @@ def judged_texts(docs: DataFrame) -> DataFrame:
     found = components(links_between(texts.drop("text_hash"), classes))
     placed = classes.join(found, "node", "left").select("set_id", "first_id", F.coalesce("component", "node").alias("component"))
     smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = placed.join(smallest, "component").select("set_id", "component_id")
+    groups = placed.join(smallest, "component").select("set_id", "component_id", "component")
     return sketches.select("doc_id", "text_hash", "n_shingles", "set_id").join(groups, "set_id", "left") \
         .withColumn("component_id", F.coalesce("component_id", "doc_id")) \
-        .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_hash")
+        .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_hash", "component")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -198,11 +200,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ``doc_id`` stays only in a group without any id. An empty table gives an empty result,
     and other columns are ignored.
     """
-    return judged_texts(docs).drop("text_hash")
+    return judged_texts(docs).drop("text_hash", "component")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates, with all its columns as they are."""
-    dropped = judged_texts(docs).where(~F.col("kept")).select(
-        F.col("doc_id").alias("dropped_id"), F.col("text_hash").alias("dropped_text")).distinct()
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped_id"]) & (F.xxhash64(docs["text"]) == dropped["dropped_text"]), "left_anti")
+    """One document of each group of near duplicates, with all its columns as they are.
+
+    Where several rows of a group have its smallest id, or none has an id, one of them stays.
+    """
+    judged = judged_texts(docs)
+    kept = judged.where("kept and component is not null")
+    chosen = kept.groupBy("component").agg(F.min("text_hash").alias("chosen_text"))
+    others = kept.join(chosen, "component").where("text_hash != chosen_text").select("doc_id", "text_hash", F.lit(False).alias("kept"))
+    return one_of_each(docs, F.xxhash64(docs["text"]), judged.select("doc_id", "text_hash", "kept").union(others))

@@ -258,3 +258,12 @@ def test_a_rare_source_does_not_lower_the_others(spark):
     sample = mixing.sample_mixed(docs)
     assert sample.columns == docs.columns
     assert Counter(r["doc_id"] for r in sample.collect()) == Counter({i: r["copies"] for i, r in rows.items() if r["copies"]})
+
+
+def test_a_document_delivered_twice_stays_once(spark):
+    # Made-up texts; the second rows of ids 1 and null repeat the first ones.
+    texts = ["a b c d e f g h i j", "k l m n o p q r s t", "u v w x y z 1 2 3 4"]
+    docs = spark.createDataFrame([(1, texts[0], "x"), (1, texts[0], "x"), (None, texts[1], "x"), (None, texts[1], "x"), (1, texts[2], "x"), (2, None, "x"), (2, None, "x")],
+                                 "doc_id long, text string, kept string")
+    for step in (exact_duplicates.drop_exact_duplicates, near_duplicates.drop_near_duplicates):
+        same(step(docs).collect(), [(1, texts[0], "x"), (None, texts[1], "x"), (1, texts[2], "x"), (2, None, "x")])
