@@ -140,8 +140,10 @@ def links_between(texts: DataFrame, classes: DataFrame) -> DataFrame:
     leaders = members.join(met.drop("n_shingles"), "node").groupBy("bucket").agg(F.max(F.struct("met", "node"))["node"].alias("leader"))
     members = stored(members.join(leaders, "bucket").where("node != leader").drop("size"), "near-duplicate-leaders")
 
-    wanted = classes.join(met.select("node"), "node").select(F.col("first_id").alias("wanted_id"))
-    sets = stored(texts.join(wanted, texts["doc_id"] == wanted["wanted_id"], "left_semi")
+    wanted = classes.join(met.select("node"), "node").select(
+        F.col("first_id").alias("wanted_id"), F.col("first_text").alias("wanted_text"))
+    first = texts["doc_id"].eqNullSafe(wanted["wanted_id"]) & (texts["text_hash"] == wanted["wanted_text"])
+    sets = stored(texts.join(wanted, first, "left_semi").select("text")
                   .mapInArrow(with_shingles, "node long, items array<long>").dropDuplicates(["node"]), "near-duplicate-sets")
     near = members.select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
     near = stored(compared(near, sets), "near-duplicate-pairs")
@@ -172,11 +174,12 @@ def judged_texts(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     sketches = stored(texts.mapInArrow(
         sketched, "doc_id long, text_hash long, n_shingles long, set_id binary, node long, bands array<long>"), "near-duplicate-sketches")
-    # Documents with the same set are one node of the graph.
+    # Documents with the same set are one node of the graph. Its text is found by id and hash, as an id may be null.
+    first_text = F.coalesce(F.min_by("text_hash", "doc_id"), F.min("text_hash"))
     classes = stored(sketches.where("n_shingles > 0").groupBy("set_id", "node").agg(
-        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")),
+        F.min("doc_id").alias("first_id"), first_text.alias("first_text"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")),
         "near-duplicate-classes")
-    found = components(links_between(texts.drop("text_hash"), classes))
+    found = components(links_between(texts, classes))
     placed = classes.join(found, "node", "left").select("set_id", "first_id", F.coalesce("component", "node").alias("component"))
     smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
     groups = placed.join(smallest, "component").select("set_id", "component_id", "component")

@@ -267,3 +267,18 @@ def test_a_document_delivered_twice_stays_once(spark):
                                  "doc_id long, text string, kept string")
     for step in (exact_duplicates.drop_exact_duplicates, near_duplicates.drop_near_duplicates):
         same(step(docs).collect(), [(1, texts[0], "x"), (None, texts[1], "x"), (1, texts[2], "x"), (2, None, "x")])
+
+
+def test_near_copies_that_share_an_id_leave_one_document(spark):
+    # Made-up near copies: two rows of id 1, and two without an id.
+    words = [[f"{c}{i}" for i in range(60)] for c in "ab"]
+    docs = spark.createDataFrame([(i, " ".join(w + [end])) for i, w in zip((1, None), words) for end in ("x", "y")], "doc_id long, text string")
+    assert sorted(str(r["doc_id"]) for r in near_duplicates.drop_near_duplicates(docs).collect()) == ["1", "None"]
+
+
+def test_an_original_without_an_id_links_its_edited_copies(spark):
+    # Made-up copies, each similar to the original alone, which has no id.
+    base = [f"w{i}" for i in range(200)]
+    copies = [(i, " ".join(f"x{n}" if n % 50 == 5 * i else w for n, w in enumerate(base))) for i in range(10)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame([(None, " ".join(base)), *copies], "doc_id long, text string")).collect()
+    assert len(found) == 11 and {r["component_id"] for r in found} == {0}
