@@ -8,6 +8,8 @@ on average, as the weight of its combination says: heavy ones are repeated, ligh
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ DIMENSIONS = ("source", "lang", "topic")
 FEW_CELLS = 100_000
 #: Rounds of fitting between two looks at what is still missed.
 ROUNDS_AT_ONCE = 5
+#: The largest relative miss of a target share that counts as met.
+TOLERANCE = 1e-3
 
 #: Topics by the first expression that the text matches; the rest is "general".
 TOPIC_PATTERNS = {
@@ -46,13 +50,16 @@ def described(docs: DataFrame) -> DataFrame:
 
 
 def tempered_shares(cells: DataFrame, dimension: str, temperature: float) -> DataFrame:
-    """Target shares that lift small values: token shares to the power ``temperature``, normalised."""
-    powered = cells.groupBy(dimension).agg(F.pow(F.sum("n_tokens"), F.lit(temperature)).alias("power"))
+    """Target shares that lift small values: the tokens of each combination to the power ``temperature``.
+
+    The shares of all dimensions are sums over the same combinations, so they can be met together.
+    """
+    powered = cells.groupBy(dimension).agg(F.sum(F.pow("n_tokens", F.lit(temperature))).alias("power"))
     total = powered.agg(F.sum("power")).first()[0]
     return powered.select(dimension, (F.col("power") / F.lit(total)).alias("share"))
 
 
-def fitted_weights(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-3,
+def fitted_weights(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOLERANCE,
                    rounds: int = 50) -> tuple[DataFrame, float]:
     """``cells`` with the ``weight`` of each combination, and the largest relative miss left.
 
@@ -94,7 +101,9 @@ def drawn(docs: DataFrame, targets: dict[str, DataFrame] | None = None, temperat
     cells = stored(each.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("n_tokens")), "mixing-cells")
     filled = few_tasks(cells.where("n_tokens > 0"))
     targets = targets or {d: tempered_shares(filled, d, temperature) for d in DIMENSIONS}
-    weights = fitted_weights(filled, targets)[0]
+    weights, miss = fitted_weights(filled, targets, TOLERANCE)
+    if miss > TOLERANCE:
+        warnings.warn(f"The sample misses a target share by {miss:.1%} of it; the targets may contradict each other.")
     wanted, weighted = weights.where("weight > 0").agg(F.sum("n_tokens"), F.sum(F.col("n_tokens") * F.col("weight"))).first()
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     expected = F.coalesce(F.col("weight") * F.lit(size * (wanted or 1) / (weighted or 1)), F.lit(1.0))
@@ -114,6 +123,7 @@ def mixed(docs: DataFrame, targets: dict[str, DataFrame] | None = None, temperat
     repeats included, over those of all documents whose values have a share. The sample holds
     a document in ``copies``, on average its weight scaled to that size. A rare combination
     is thus repeated and doesn't lower the others, and the expected tokens meet the targets.
+    Where these contradict each other, a warning gives the largest miss.
     The draw is a hash of ``doc_id`` and ``seed``: the same whenever it is repeated.
 
     Odd input: a null source or language is the value "unknown". Documents without words

@@ -282,3 +282,17 @@ def test_an_original_without_an_id_links_its_edited_copies(spark):
     copies = [(i, " ".join(f"x{n}" if n % 50 == 5 * i else w for n, w in enumerate(base))) for i in range(10)]
     found = near_duplicates.near_duplicates(spark.createDataFrame([(None, " ".join(base)), *copies], "doc_id long, text string")).collect()
     assert len(found) == 11 and {r["component_id"] for r in found} == {0}
+
+
+def test_default_targets_can_be_met_where_a_source_has_one_language(spark):
+    cells = spark.createDataFrame([("large", "en", "general", 1_000_000), ("other", "de", "general", 10_000)]
+                                  + [(f"small {i}", "en", "general", 1000) for i in range(50)], "source string, lang string, topic string, n_tokens long")
+    assert mixing.fitted_weights(cells, {d: mixing.tempered_shares(cells, d, 0.9) for d in mixing.DIMENSIONS})[1] <= 1e-3
+
+
+def test_contradicting_targets_give_a_warning(spark):
+    # Made-up texts; half of the tokens can't be of a source whose language has a tenth.
+    docs = spark.createDataFrame([(i, "some words", "ab"[i % 2], ("en", "de")[i % 2]) for i in range(20)], "doc_id long, text string, source string, lang string")
+    shares = {"source": {"a": 0.5, "b": 0.5}, "lang": {"en": 0.9, "de": 0.1}, "topic": {"general": 1.0}}
+    with pytest.warns(UserWarning, match="misses a target share"):
+        mixing.mixed(docs, {d: spark.createDataFrame(list(s.items()), f"{d} string, share double") for d, s in shares.items()})
