@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firegrid.llm import chat, exact_duplicates, main_text, mixing, near_duplicates, packing, secrets, toxicity, url_filter, vector_search
+from firegrid.llm import chat, exact_duplicates, main_text, mixing, near_duplicates, packing, secrets, sentence_pieces, toxicity, url_filter, vector_search
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -61,3 +61,14 @@ def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def speaker_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every dialogue from the perspective of each of its speakers."""
     return chat.perspectives(table(spark, tables_dir, "conversations"))
+
+
+def piece_round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every document and the text that they decode to, as digests.
+
+    ``n_bytes`` is the length of the original text that the pieces stand for.
+    """
+    found = sentence_pieces.encoded(table(spark, tables_dir, "documents"), decode=True)
+    return found.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"), F.element_at("bounds", -1).alias("n_bytes"))
