@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firegrid.llm import chat, exact_duplicates, main_text, mixing, near_duplicates, packing, secrets, sentence_pieces, toxicity, url_filter, vector_search
+from firegrid.llm import chat, exact_duplicates, lexical_search, main_text, mixing, near_duplicates, packing, secrets, sentence_pieces, toxicity, url_filter, vector_search
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -72,3 +72,8 @@ def piece_round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"), F.element_at("bounds", -1).alias("n_bytes"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.ranked_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
