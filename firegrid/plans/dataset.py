@@ -32,7 +32,7 @@ from firegrid import schemas
 from firegrid.functions import dates as D
 from firegrid.functions import geometry as G
 from firegrid.functions import wind as W
-from firegrid.operators import nearest, relational, spatial, spread, stations, zonal
+from firegrid.operators import events, nearest, relational, spatial, spread, stations, zonal
 from firegrid.session import scratch_path
 from firegrid.sources.folders import delete_folder
 from firegrid.sources.tables import Tables
@@ -139,6 +139,11 @@ class FireSpreadDataset:
         return self._shared(spread.daily_fire(self.tagged_detections, self.cutoff),
                             "burning_cell_days")
 
+    @cached_property
+    def event_cell_days(self) -> DataFrame:
+        """Burning cell-days with the fire they belong to."""
+        return self._shared(events.event_cell_days(self.burning_cell_days, self.neighbours), "event_cell_days")
+
     # --- land -------------------------------------------------------------------------
     @cached_property
     def pixel_cells(self) -> DataFrame:
