@@ -87,8 +87,10 @@ class FireSpreadDataset:
     def _shared(self, df: DataFrame, name: str) -> DataFrame:
         """Write a result that several stages read to the checkpoint folder as Parquet,
         once, and read it from there (left as part of the plan when ``shared`` is off)."""
-        if not self.shared:
-            return df
+        return self.written(df, name) if self.shared else df
+
+    def written(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` as Parquet below the checkpoint folder, until ``delete_scratch``."""
         path = scratch_path(self.spark, name)
         self._scratch.append(path)
         df.write.parquet(path)

@@ -59,15 +59,19 @@ class Tables:
 
 def read_points(spark: SparkSession, path: str, x: str | None = None, y: str | None = None,
                 sep: str = ",", header: bool = False) -> DataFrame:
-    """Point text: coordinates by column name, or the first two columns by default.
+    """Points from delimited text: coordinates by column name, or the first two columns.
 
-    Every column is read as text and the coordinates become ``x`` and ``y`` doubles
-    (null when they do not parse); the other fields are kept as text.
+    Returns ``x`` and ``y`` as doubles and every other field as text, exactly as it stands.
+    Fields of files without a header are named ``_c0``, ``_c1`` and so on. Records without two
+    finite coordinates give no point.
     """
-    raw = spark.read.option("sep", sep).option("header", header).csv(path)
-    cols = raw.columns
-    xs = x or cols[0]
-    ys = y or cols[1]
-    rest = [c for c in cols if c not in (xs, ys)]
-    return raw.select(F.col(xs).try_cast("double").alias("x"),
-                      F.col(ys).try_cast("double").alias("y"), *rest)
+    # Quoted empty text would be read as null; a private character stands for it until then.
+    empty = "\ue000"
+    raw = spark.read.option("sep", sep).option("header", header).option("multiLine", True) \
+        .option("escape", '"').option("emptyValue", empty).csv(path)
+    xs, ys = x or raw.columns[0], y or raw.columns[1]
+    rest = [F.when(F.col(f"`{c}`") != empty, F.col(f"`{c}`")).when(F.col(f"`{c}`") == empty, "").alias(c)
+            for c in raw.columns if c not in (xs, ys)]
+    points = raw.select(F.col(f"`{xs}`").try_cast("double").alias("x"), F.col(f"`{ys}`").try_cast("double").alias("y"), *rest)
+    finite = [F.abs(c) < float("inf") for c in ("x", "y")]  # NaN counts as larger than infinity
+    return points.where(finite[0] & finite[1])
