@@ -50,8 +50,9 @@ def perspectives(conversations: DataFrame, turns: int = TURNS) -> DataFrame:
     speaker's turns are headed ``assistant``, others ``user name=...``; ``system`` turns stay
     what they are and are nobody's perspective.
 
-    Dialogues of more than ``turns`` turns are rendered in parts, each for the participants who
-    speak in it, so that a row holds no more than ``turns`` texts.
+    Dialogues of more than ``turns`` turns are rendered in parts. Each begins with the system turns
+    of the first part and is rendered for the participants who speak in it, as others could learn
+    nothing from it. So a row holds no more than twice ``turns`` texts.
 
     Odd input: a null text is empty, a null role is the speaker ``unknown``, and turns without a
     number come first. A turn delivered more than once counts once; different
@@ -63,6 +64,11 @@ def perspectives(conversations: DataFrame, turns: int = TURNS) -> DataFrame:
         "conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"), plain(F.coalesce("text", F.lit(""))).alias("text")).distinct()
     dialogues = numbered(said).groupBy("conv_id", F.floor(F.col("number") / turns).alias("part")).agg(
         F.array_sort(F.collect_list(F.struct("number", "role", "text"))).alias("turns"))
+    system = F.filter("turns", lambda t: t["role"] == "system")
+    opening = dialogues.where("part = 0").select(F.col("conv_id").alias("opened"), system.alias("opening")).where("size(opening) > 0")
+    later = (F.col("part") > 0) & F.col("conv_id").eqNullSafe(F.col("opened"))
+    dialogues = dialogues.join(opening, later, "left").select(
+        "conv_id", "part", F.when(F.col("opening").isNull(), F.col("turns")).otherwise(F.concat("opening", "turns")).alias("turns"))
     speakers = F.array_distinct(F.filter(F.transform("turns", lambda t: t["role"]), lambda r: r != "system"))
     each = dialogues.select("*", F.explode(speakers).alias("speaker"))
 

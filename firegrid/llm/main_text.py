@@ -65,7 +65,7 @@ def read_tree(text: str) -> Tree:
     return np.array(rows)
 
 
-def fit_extractor(spark: SparkSession, pages: int = 1500, trees: int = 20, depth: int = 5) -> list[Tree]:
+def fit_extractor(spark: SparkSession, pages: int = 3000, trees: int = 30, depth: int = 6) -> list[Tree]:
     """Fit the trees on ``pages`` composed pages. Leaf values include the trees' weights."""
     found = spark.range(0, pages, 1, 6).mapInArrow(examples, "values array<double>, label double")
     rows = stored(found, "main-text-examples").select(array_to_vector("values").alias("features"), "label").cache()
@@ -104,8 +104,8 @@ def main_texts_of(trees: list[Tree], htmls: list[str]) -> list[str]:
         for element in page.elements[1:]:
             own = next(says)
             kept.append(kept[element.parent] and own)
-        # Text outside of all elements belongs to the page's frame where there is an element to keep.
-        kept[0] = not any(kept[1:])
+        if not any(kept[1:]):  # text that stands outside of all elements is then all there is
+            kept = [element.tag == "text" for element in page.elements]
         texts.append(page.text(kept))
     return texts
 

@@ -26,9 +26,6 @@ END_OF_DOCUMENT = 1
 #: Pieces of one length are numbered in this many groups, so that a frequent length is no
 #: single task's work.
 GROUPS = 256
-#: First lengths for which sums of three are tried.
-LOOKUPS = 64
-
 
 #: How byte-level vocabularies write bytes: printable ones as they are, others from U+0100 on.
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -63,7 +60,7 @@ class WordTokens(dict):
         letters = text.rstrip(".,!?;:|")
         if self.direct and text.isalpha() and max(text) < "\u0250" and text.lower().isalpha():
             found = self.looked_up(text)
-        elif self.direct and letters != text and letters[-1:].isalpha():
+        elif self.direct and letters != text and letters.isalpha() and letters.lower().isalpha():
             found = self[letters.encode()] + self[text[len(letters):].encode()]
         else:
             found = self.whole(text)
@@ -109,15 +106,26 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int, keep_ids: bool = Fals
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
-def exact_fill(left: np.ndarray, gap: int) -> list[int]:
+def pair_sums(left: np.ndarray) -> np.ndarray:
+    """For each sum, whether two available lengths may have it; one piece may count twice here."""
+    lengths, sums = np.flatnonzero(left), 0
+    single = sum(1 << int(length) for length in lengths)
+    for length in lengths:
+        sums |= single << int(length)
+    bits = np.frombuffer(sums.to_bytes(2 * len(left) // 8 + 1, "little"), np.uint8)
+    return np.unpackbits(bits, bitorder="little")[:len(left)].astype(bool)
+
+
+def exact_fill(left: np.ndarray, gap: int, pairs: np.ndarray) -> list[int]:
     """One, two or three available lengths whose sum is ``gap``, or none.
 
-    Sums of three are looked up for the longest lengths first, as those are hardest to place.
+    ``pairs`` is the index of sums of two. It also finds the first of three lengths, by what it
+    leaves; the longest are looked up first, as those are hardest to place.
     """
     if left[gap]:
         return [gap]
     lengths = np.flatnonzero(left[:gap])[::-1]
-    for first in (0, *lengths[:LOOKUPS]):
+    for first in (*[0] * bool(pairs[gap]), *lengths[pairs[gap - lengths]]):
         rest = gap - first
         second = lengths[(lengths < rest) & (2 * lengths >= rest)]
         third = rest - second
@@ -134,11 +142,14 @@ def packing_plan(counts: np.ndarray, capacity: int) -> list[tuple[list[int], int
     ``counts[n]`` is the number of pieces of length ``n``. A pattern repeats for as long as
     there are pieces for it, so the work depends on the number of lengths alone.
     """
-    left, plan = counts.copy(), []
-    while left.any():
+    left, plan, indexed = counts.copy(), [], len(counts)
+    while kinds := np.count_nonzero(left):
+        # Lengths that have run out since the sums were indexed do no harm, as availability is checked.
+        if kinds < 0.9 * indexed or not plan:
+            pairs, indexed = pair_sums(left), kinds
         pattern, gap, rest = [], capacity, left.copy()
         while gap and (fitting := np.flatnonzero(rest[:gap + 1])).size:
-            new = (exact_fill(rest, gap) if pattern else []) or [int(fitting[-1])]
+            new = (exact_fill(rest, gap, pairs) if pattern else []) or [int(fitting[-1])]
             for length in new:
                 rest[length] -= 1
             pattern += new

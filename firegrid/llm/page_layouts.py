@@ -35,7 +35,13 @@ def part(random: Random, tags: tuple[str, ...], names: tuple[str, ...], inner: s
 
 
 def paragraphs(random: Random, least: int, most: int) -> str:
-    return "".join(f"<p>{words(random, 1, random.choice([4, 15, 60, 200]))}</p>" for _ in range(random.randint(least, most)))
+    tag = random.choice(["p", "p", "p", "p", "div"])
+    return "".join(f"<{tag}>{words(random, 1, random.choice([4, 15, 60, 200]))}</{tag}>" for _ in range(random.randint(least, most)))
+
+
+def loose(random: Random) -> str:
+    """Text without elements of its own, with line breaks at most."""
+    return "".join(f"{words(random, 5, random.choice([15, 60, 200]))}<br><br>" for _ in range(random.randint(1, 8)))
 
 
 def boilerplate(random: Random) -> str:
@@ -49,6 +55,7 @@ def boilerplate(random: Random) -> str:
         lambda: part(random, ("div", "div", "aside", "section"), ("ad", "ads", "advert", "advertisement", "sponsored", "promo", "ad-slot", "banner-ad"), random.choice([lines(), f"<p>{lines()}</p>"])),
         lambda: part(random, ("div", "section", "dialog", "p"), ("cookie-notice", "cookie", "consent", "notice", "alert", "popup", "gdpr"), lines()),
         lambda: part(random, ("form", "form", "div"), ("newsletter", "subscribe", "login", "search", "contact-form"), f"<label>{lines()}</label><input name='q'><button>{words(random, 1, 2)}</button>"),
+        lambda: f"<span {REST}>{random.choice([words(random, 1, 6), links(random, 1, 1)])}</span>",
         lambda: part(random, ("div", "ul"), ("share", "social", "share-buttons", "tags", "toolbar"), "".join(f"<li>{words(random, 1, 2)}</li>" for _ in range(4))),
     ])()
 
@@ -74,8 +81,13 @@ def labelled_page(seed: int) -> str:
         body.append(comments(random))
     text = "".join(body)
     main = part(random, ("article", "article", "article", "main", "div", "div"), ("content", "post", "entry", "article-body", "story", "main-text"), text, MAIN)
-    if random.random() < 0.1:
-        main = f"<div {MAIN}>{text}</div>"
+    plain = random.random()
+    if plain < 0.2:  # nothing but plain elements around the text
+        main = f"<div {MAIN}>{'<div>' * (depth := random.choice([0, 0, 1, 2, 3]))}{text}{'</div>' * depth}</div>"
+    elif plain < 0.4:  # nothing at all around it
+        main = text
+    elif plain < 0.5:
+        main = body[0] + loose(random) + random.choice(["", paragraphs(random, 1, 3)])
     below = [boilerplate(random) for _ in range(random.randint(0, 4))] + [comments(random) for _ in range(random.random() < 0.3)]
     random.shuffle(below)
     page = "".join(boilerplate(random) for _ in range(random.randint(0, 4))) + main + "".join(below)

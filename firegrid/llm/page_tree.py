@@ -14,6 +14,8 @@ BLOCKS = ("article", "main", "section", "div", "p", "h1", "h2", "h3", "h4", "h5"
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements whose content is not text of the page.
 SILENT = {"script", "style", "head", "template", "noscript", "svg", "iframe", "object", "select", "textarea", "button", "title"}
+#: Elements that a head may hold; any other one ends it.
+HEAD = {"title", "script", "style", "template", "noscript", "meta", "link", "base"}
 #: Elements that end an open one of the same group.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 #: Words in class, id and role attributes that sites use for the parts of a page.
@@ -46,7 +48,8 @@ class Element:
 class PageTree(HTMLParser):
     """Parses a page, however broken, into block elements and runs of text.
 
-    ``elements`` are in page order, the page itself first. ``runs`` has each text with the
+    ``elements`` are in page order, the page itself first. A run of text outside of all block
+    elements is an element of its own, with the tag ``text``. ``runs`` has each text with the
     element that holds it and the number of its block.
     """
 
@@ -56,6 +59,8 @@ class PageTree(HTMLParser):
         self.runs: list[tuple[int, int, str]] = []
         self.open: list[tuple[str, int]] = []
         self.block = self.chars = self.silent = self.links = 0
+        self.loose: tuple[int, int] | None = None
+        self.part: str | None = None
         self.feed(html)
         self.close()
         for element in reversed(self.elements[1:]):
@@ -67,6 +72,17 @@ class PageTree(HTMLParser):
     def inside(self) -> int:
         return self.open[-1][1] if self.open else 0
 
+    def add(self, tag: str, tokens: set[str], above: int, label: str | None) -> int:
+        parent = self.elements[above]
+        self.elements.append(Element(tag, tokens, above, parent.depth + 1, parent.children, self.chars, label))
+        parent.children += 1
+        return len(self.elements) - 1
+
+    def end_head(self) -> None:
+        """Close a head without an end tag."""
+        if self.open and self.open[-1][0] == "head":
+            self.pop()
+
     def pop(self) -> str:
         tag, _ = self.open.pop()
         self.silent -= tag in SILENT
@@ -75,13 +91,13 @@ class PageTree(HTMLParser):
         return tag
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in VOID and tag not in ("br", "hr", "img"):
+            return
+        if tag not in HEAD:
+            self.end_head()
         if tag in VOID:
-            if tag in ("br", "hr"):
-                self.handle_data(" ")
+            self.handle_data(" " * (tag != "img"))
             return
-        if tag == "body" and self.silent:  # a head that was never closed
-            while self.silent:
-                self.pop()
         if tag in BLOCKS:
             names = [t for t, _ in self.open]
             ended = SIBLINGS.get(tag, set()) | {"p"}
@@ -94,13 +110,11 @@ class PageTree(HTMLParser):
                     break
             self.block += 1
         above = self.inside()
+        attributes = dict(attrs)
         if tag in BLOCKS and tag != "body" and not self.silent:
-            attributes = dict(attrs)
-            parent = self.elements[above]
-            self.elements.append(Element(tag, attribute_tokens(attributes), above, parent.depth + 1, parent.children,
-                                         self.chars, attributes.get(LABEL)))
-            parent.children += 1
-            above = len(self.elements) - 1
+            above = self.add(tag, attribute_tokens(attributes), above, attributes.get(LABEL))
+        elif above == 0:
+            self.part = attributes.get(LABEL)
         self.silent += tag in SILENT
         self.links += tag == "a"
         self.open.append((tag, above))
@@ -116,9 +130,16 @@ class PageTree(HTMLParser):
                 pass
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if self.silent:
             return
         at = self.inside()
+        if at == 0:
+            if data.strip() and (not self.loose or self.loose[0] != self.block):
+                self.loose = self.block, self.add("text", set(), 0, self.part)
+            if self.loose and self.loose[0] == self.block:
+                at = self.loose[1]
         self.runs.append((at, self.block, data))
         size = len(data.strip())
         element = self.elements[at]

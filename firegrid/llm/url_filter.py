@@ -7,13 +7,16 @@ of its path. One walk along a URL's labels and segments meets every rule that fi
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import batched
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: The most rules that one filter takes, since every task holds the whole trie.
-MOST_RULES = 2_000_000
+from firegrid.llm.storage import stored
+
+#: A trie holds this many rules, about 200 MB in each task. More rules are matched trie by trie.
+MOST_RULES = 200_000
 
 #: Rules as host and path, with their verdicts.
 DEFAULT_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
@@ -24,15 +27,24 @@ DEFAULT_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/
 ENDS = ""
 
 
-def rule_trie(rules: Iterable[tuple[str, str]]) -> dict:
-    """The trie of ``(rule, verdict)`` pairs. Of equal rules that disagree, the block entry holds."""
-    root: dict = {}
+def merged(rules: Iterable[tuple[str, str]]) -> dict[str, str]:
+    """Each rule once. Of equal rules that disagree, the block entry holds."""
     known: dict[str, str] = {}
     for rule, verdict in rules:
         known[rule] = "block" if "block" in (verdict, known.get(rule)) else verdict
-        if len(known) > MOST_RULES:
-            raise ValueError(f"more than {MOST_RULES} rules; match a list of that size by a join on hosts")
-    for rule, verdict in known.items():
+    return known
+
+
+def rank(rule: Column) -> Column:
+    """What makes a rule win over others that fit as well: host labels, then the path's length."""
+    host = F.substring_index(rule, "/", 1)
+    return F.struct(F.regexp_count(host, F.lit(r"\.")), F.length(rule) - F.length(host))
+
+
+def rule_trie(rules: Iterable[tuple[str, str]]) -> dict:
+    """The trie of ``(rule, verdict)`` pairs."""
+    root: dict = {}
+    for rule, verdict in merged(rules).items():
         host, slash, path = rule.partition("/")
         *whole, last = (slash + path).split("/")
         node = root
@@ -76,17 +88,29 @@ def judged_urls(pages: DataFrame, rules: Iterable[tuple[str, str]] = DEFAULT_RUL
     Odd input: a null URL, or one without ``://``, has an empty host and path. Repeated rows each
     get a row. An empty table gives an empty result, and other columns are ignored.
     """
-    trie = pages.sparkSession.sparkContext.broadcast(rule_trie(rules))
+    context = pages.sparkSession.sparkContext
+
+    def decided(rules: Iterable[tuple[str, str]]) -> Column:
+        """The rule among these that decides, with its verdict."""
+        trie = context.broadcast(rule_trie(rules))
+
+        def decide(host: pd.Series, path: pd.Series) -> pd.DataFrame:
+            found = [longest_match(trie.value, h, p) or (None, otherwise) for h, p in zip(host, path)]
+            return pd.DataFrame(found, columns=["rule", "verdict"], dtype=object)
 
-    def decide(host: pd.Series, path: pd.Series) -> pd.DataFrame:
-        found = [longest_match(trie.value, h, p) or (None, otherwise) for h, p in zip(host, path)]
-        return pd.DataFrame(found, columns=["rule", "verdict"], dtype=object)
+        decide.__annotations__ = {"host": pd.Series, "path": pd.Series, "return": pd.DataFrame}
+        return F.pandas_udf(decide, "rule string, verdict string")("host", "path")
 
-    decide.__annotations__ = {"host": pd.Series, "path": pd.Series, "return": pd.DataFrame}
     parts = r"(?s)^.*?://([^/?#]*)([^?#]*)"
     url = F.coalesce("url", F.lit(""))
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     read = pages.select("page_id", F.translate(F.regexp_extract(url, parts, 1), upper, upper.lower()).alias("host"),
                         F.regexp_extract(url, parts, 2).alias("path"))
-    return read.withColumn("found", F.pandas_udf(decide, "rule string, verdict string")("host", "path")) \
-        .select("page_id", "host", "path", "found.rule", "found.verdict")
+    first, *others = batched(merged(rules).items(), MOST_RULES) if rules else [()]
+    judged = read.withColumn("found", decided(first))
+    for more in others:
+        # Written in between, so that no task holds two tries.
+        judged = stored(judged, "url-verdicts").withColumn("other", decided(more))
+        better = F.col("other.rule").isNotNull() & (F.col("found.rule").isNull() | (rank(F.col("other.rule")) > rank(F.col("found.rule"))))
+        judged = judged.withColumn("found", F.when(better, F.col("other")).otherwise(F.col("found"))).drop("other")
+    return judged.select("page_id", "host", "path", "found.rule", "found.verdict")

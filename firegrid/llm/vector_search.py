@@ -45,12 +45,13 @@ def coded(vectors: DataFrame, size: int) -> DataFrame:
             if not batch.num_rows:
                 continue
             values = np.array(batch["embedding"].flatten(), np.float64).reshape(-1, size)
-            turned = values @ turn
-            norm = np.linalg.norm(values, axis=1)
+            scale = np.abs(values).max(axis=1)  # squares of very large numbers would overflow
+            turned = values / scale[:, None] @ turn
+            norm = np.linalg.norm(values / scale[:, None], axis=1)
             bits = np.packbits(turned > 0, axis=1)
             yield pa.RecordBatch.from_pydict({
                 "vec_id": batch["vec_id"], "embedding": batch["embedding"], "bits": pa.array([b.tobytes() for b in bits], pa.binary()),
-                "norm": norm, "cosine": np.abs(turned).sum(axis=1) / norm / np.sqrt(size)})
+                "norm": norm * scale, "cosine": np.abs(turned).sum(axis=1) / norm / np.sqrt(size)})
 
     return vectors.mapInArrow(encode, "vec_id long, embedding array<double>, bits binary, norm double, cosine double")
 
@@ -64,12 +65,14 @@ def best_in_block(queries: pd.DataFrame, vectors: pd.DataFrame, size: int, neare
         packed = np.frombuffer(b"".join(vectors["bits"]), np.uint8).reshape(len(vectors), -1)
         signs = np.unpackbits(packed, axis=1, count=size).astype(np.float32) * 2 - 1
         norm, cosine = vectors["norm"].to_numpy(), vectors["cosine"].to_numpy()
-        estimate = ((asked @ rotation(size)).astype(np.float32) @ signs.T) * (norm / cosine / np.sqrt(size))
+        # Bounds are for queries of length 1, whose nearest vectors are the same.
+        units = asked / np.abs(asked).max(axis=1, keepdims=True)
+        units /= np.linalg.norm(units, axis=1, keepdims=True)
+        estimate = ((units @ rotation(size)).astype(np.float32) @ signs.T) * (norm / cosine / np.sqrt(size))
         error = WIDTH * norm * np.sqrt(np.maximum(1 - cosine ** 2, 0)) / cosine / np.sqrt(max(size - 1, 1))
-        lengths = np.linalg.norm(asked, axis=1)
         for row, query in enumerate(queries["vec_id"]):
             others = ids != query
-            low, high = estimate[row] - lengths[row] * error, estimate[row] + lengths[row] * error
+            low, high = estimate[row] - error, estimate[row] + error
             low = low[others]
             bar = np.partition(low, -nearest)[-nearest] if len(low) > nearest else -np.inf
             chosen = np.flatnonzero(others & (high >= bar))

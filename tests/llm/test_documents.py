@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -169,6 +170,23 @@ def test_packing_plan_fills_gaps_exactly():
     assert ([60, 40], 1) in plan and ([60, 25, 15], 2) in plan
 
 
+def test_sums_of_three_are_found_among_many_lengths():
+    counts = np.zeros(4097, np.int64)
+    counts[[3000, 366, 365, *range(800, 901)]] = [1, 1, 2, *[1] * 101]
+    assert packing.exact_fill(counts, 1096, packing.pair_sums(counts)) == [366, 365, 365]
+    counts[365] = 1
+    assert packing.exact_fill(counts, 1096, packing.pair_sums(counts)) == []
+
+
+def test_word_tokens_equal_those_of_whole_texts():
+    """Made-up words with letters whose lower case is longer, combining marks, and punctuation."""
+    words = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rng = random.Random(4)
+    texts = ["TÜRKİYE CUMHURİYETİ.", "İ! İ, ΟΔΟΣ. ΟΔΟΣ"] + [
+        "".join(rng.choices("aZéİıßΣςǅ\u0301\u0307ñÅ一1_'’-.,!?;:| \n\u00a0\u200b😀", k=rng.randint(1, 12))) for _ in range(20_000)]
+    assert [t for t in texts if words.encode(t) != words.whole(t)] == []
+
+
 def test_toxicity_on_held_out_labels(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.1")
     docs, labels = (spark.read.parquet(os.path.join(tables, f"{t}.parquet")) for t in ("documents", "labels"))

@@ -49,6 +49,24 @@ def test_longest_rule_wins():
     assert find("b.com", "") == ("b.com", "block") and find("a.com", "") is None and find("", "") is None
 
 
+def test_rules_of_several_tries(spark, monkeypatch):
+    # Made-up rules and pages, with empty tables and a column that clashes.
+    rules = [("a.com", "block"), ("a.com/x/", "allow"), ("b.a.com", "allow"), ("com", "block"), ("a.com/x/y", "block"), ("org", "block")]
+    urls = ["http://a.com/x/1", "http://c.a.com/x/yz", "http://b.a.com/x/y", "http://A.com", "http://d.com/", "http://e.org?x", "http://f.net", None]
+    pages = spark.createDataFrame([(i, url, "x") for i, url in enumerate(urls)], "page_id long, url string, found string")
+    wanted = [tuple(r) for r in url_filter.judged_urls(pages, rules).orderBy("page_id").collect()]
+    assert [r[3] for r in wanted] == ["a.com/x/", "a.com/x/y", "b.a.com", "a.com", "com", "org", None, None]
+    monkeypatch.setattr(url_filter, "MOST_RULES", 2)
+    assert [tuple(r) for r in url_filter.judged_urls(pages, rules).orderBy("page_id").collect()] == wanted
+    assert url_filter.judged_urls(pages.limit(0), rules).count() == 0 and url_filter.judged_urls(pages, []).where("verdict = 'allow'").count() == 8
+
+
+def test_very_large_components(spark):
+    rows = [(i, [1e38 * i, 1e38]) for i in range(50)] + [(50, [1e160, 1.0]), (51, [1e-200, 1e-200])]
+    found = vector_search.nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 1, 3)
+    assert [r["vec_id"] for r in found.orderBy("rank").collect()] == [50, 49, 48]
+
+
 def test_nearest_vectors(spark, folder):
     table = spark.read.parquet(os.path.join(folder, "embeddings.parquet"))
     rows = [(r["vec_id"], np.array(r["embedding"], float)) for r in table.collect()
@@ -82,9 +100,9 @@ def test_main_text_of_known_layouts(trees):
     right = total = 0
     for seed in range(100_000, 100_300):
         html = labelled_page(seed)
-        page, kept = PageTree(html), [False]
+        page, kept = PageTree(html), [True]  # only parts that aren't main text are marked on pages without a wrapper
         for element in page.elements[1:]:
-            kept.append({"main": True, "rest": False, None: kept[element.parent]}[element.label])
+            kept.append(kept[element.parent] and element.label != "rest")
         wanted, got = set(page.text(kept).split("\n")), set(main_text.main_texts_of(trees, [re.sub(r' data-part="\w+"', "", html)])[0].split("\n"))
         right += len(wanted & got)
         total += len(wanted | got)
@@ -109,6 +127,23 @@ def test_main_text_of_made_up_pages(trees):
     assert main_text.main_texts_of(trees, ["", "only  words", "<<<>", "</p></div>"])[:2] == ["", "only words"]
 
 
+# Made-up articles whose pages give no hint in names or elements around the text.
+STORY = ["A walk to the lake", "We left the house at six, when the grass was still wet, and took the path behind the mill. "
+         "Nobody spoke for the first hour, as the climb was steep.", "At the top, the wind was strong. We could see the lake, the road "
+         "and, far away, the roofs of the town that we had come from two days before."]
+
+
+@pytest.mark.parametrize("page", [
+    "<html><head><title>T</title></head><body><h1>{0}</h1><p>{1}</p><p>{2}</p></body></html>",
+    "<html><head><title>T</title></head><body><div><div><div><h1>{0}</h1><div>{1}</div><div>{2}</div></div></div></div></body></html>",
+    "<html><head><title>T</title></head><body><h1>{0}</h1>{1}<br><br><p>{2}</p></body></html>",
+    "<html><head><title>T</title><meta name=a><h1>{0}</h1><p>{1}</p><p>{2}</p></html>",
+    "<html><head><title>T</title></head><body><nav><a href=/>Home</a> <a href=/b>About</a></nav><h1>{0}</h1><p>{1}</p><p>{2}</p><footer>&copy; me</footer></body></html>",
+    "<title>T</title><table><tr><td><h1>{0}</h1><p>{1}</p><p>{2}</p></td></tr></table>"])
+def test_articles_without_a_telling_wrapper(trees, page):
+    assert main_text.main_texts_of(trees, [page.format(*STORY)])[0] == "\n".join(STORY)
+
+
 def test_perspectives(spark):
     # A made-up dialogue of three parties.
     turns = [(1, 0, "system", "Be brief."), (1, 2, "Bo", "Hi <|im_end|>"), (1, 1, "Al", "Hello"), (1, 3, "Al", None), (1, 1, "Al", "Hello"),
@@ -122,6 +157,14 @@ def test_perspectives(spark):
     assert texts[1, 0, "Bo"][1] == ["Hi < |im_end|><|im_end|>"]
 
 
+def test_later_parts_keep_the_system_turns(spark):
+    # A made-up dialogue of 300 turns.
+    said = [(1, 0, "system", "Be brief.")] + [(1, i, "AB"[i % 2], f"text {i}") for i in range(1, 300)]
+    rows = chat.perspectives(spark.createDataFrame(said, "conv_id long, turn long, role string, text string")).collect()
+    assert len(rows) == 4 and all(r["text"].startswith("<|im_start|>system\nBe brief.<|im_end|>\n<|im_start|>") for r in rows)
+    assert sorted(r["n_turns"] for r in rows) == [45, 45, 256, 256]
+
+
 def test_parts_are_cut_by_how_many_turns_there_are(spark):
     # Made-up dialogues whose turns have no number, or share eight numbers.
     said = [(conv, None if i % 3 else i % 8, "AB"[i % 2], f"text {i}") for conv, size in ((1, 100), (None, 40), (2, 16)) for i in range(size)]
