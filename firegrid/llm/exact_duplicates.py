@@ -21,6 +21,11 @@ from firegrid.llm.storage import stored
 CHUNK_PATTERN = r"(?s:.{1024,8192}?(?<=[\n.!?])|.{1,8192})"
 
 
+#: A group of equal texts with more than this share of all rows is large. There are fewer than
+#: 10,000 such groups, which every task can hold.
+LARGE_SHARE = 1 / 10_000
+
+
 def chunks(text: Column) -> Column:
     """The chunks of a text in order; joined, they give the text."""
     return F.regexp_extract_all(text, F.lit(CHUNK_PATTERN), F.lit(0))
@@ -59,9 +64,14 @@ def exact_duplicates(docs: DataFrame, width: int = 1) -> DataFrame:
         F.transform(chunks(F.col("text")), lambda c: identifier(c, width)).alias("recipe"),
         F.sha2("text", 256).alias("text_sha256"),
     ), "exact-duplicates")
-    groups = recipes.groupBy("recipe").agg(
-        F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    return recipes.join(groups, "recipe").select(
+    groups = stored(recipes.groupBy("recipe").agg(
+        F.first("text_sha256").alias("text_sha256"), F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+        .drop("recipe"), "exact-duplicates")
+    # Copies in large groups stay where they are; all others meet by a shuffle.
+    large = F.broadcast(groups.where(F.col("group_size") > recipes.count() * LARGE_SHARE))
+    rows = recipes.select("doc_id", "text_sha256")
+    others = rows.join(large.select("text_sha256"), "text_sha256", "left_anti").join(groups, "text_sha256")
+    return rows.join(large, "text_sha256").union(others).select(
         "doc_id", "keep_id", "group_size",
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
