@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from firegrid.llm import exact_duplicates, mixing, near_duplicates, packing, toxicity
-from firegrid.llm.storage import stored
+from firegrid.llm.storage import temporary_tables
+from firegrid.session import scratch_path
+from firegrid.sources.folders import delete_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +50,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the table ``documents``."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, sf_dir), "corpus-pipeline")
+    """All stages over the table ``documents``.
+
+    Each stage's result is written, and whatever it was made from is deleted then, so that one
+    copy of the corpus is kept at a time. What the last stage reads stays.
+
+    Odd input: null texts are empty. Repeated rows and equal texts count once, as duplicates. An
+    empty table gives an empty result, and other columns are ignored.
+    """
+    docs, before = spark.read.parquet(f"{sf_dir}/documents.parquet"), None
+    for name, stage in STAGES[:-1]:
+        path = scratch_path(spark, f"corpus-pipeline-{name.replace(' ', '-')}")
+        with temporary_tables(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        if before:
+            delete_folder(spark, before)
+        docs, before = spark.read.parquet(path), path
     return STAGES[-1][1](spark, docs, sf_dir)
