@@ -56,19 +56,24 @@ def polygon_tiles(polys: DataFrame, tiles_per_degree: int, mode: str) -> DataFra
 
     Adds ``tx``, ``ty`` and ``tile_status`` ('inside' or 'boundary'); tiles wholly
     outside the polygon are dropped. ``edges`` is kept only where a boundary tile of a
-    non-rectangular polygon needs it.
+    non-rectangular polygon needs it, and then holds the edges that reach into the tile's
+    row: a point's crossings depend on no others. Edges are dealt out by row before rows
+    are cut into tiles, so a detailed outline isn't copied whole for every tile.
     """
     n = _check_power_of_two(tiles_per_degree)
     closed_upper = mode == CLOSED
-    tiles = (polys.filter(F.col("geom_ok"))
-             .withColumn("tx", F.explode(_tile_range(F.col("xmin"), F.col("xmax"), n,
-                                                     closed_upper)))
-             .withColumn("ty", F.explode(_tile_range(F.col("ymin"), F.col("ymax"), n,
-                                                     closed_upper))))
     t0x = F.col("tx") / F.lit(n)
     t0y = F.col("ty") / F.lit(n)
     t1x = (F.col("tx") + 1) / F.lit(n)
     t1y = (F.col("ty") + 1) / F.lit(n)
+    in_row = F.filter("edges", lambda e: (F.least(e["ay"], e["by"]) <= t1y)
+                      & (F.greatest(e["ay"], e["by"]) >= t0y))
+    tiles = (polys.filter(F.col("geom_ok"))
+             .withColumn("ty", F.explode(_tile_range(F.col("ymin"), F.col("ymax"), n,
+                                                     closed_upper)))
+             .withColumn("edges", in_row)
+             .withColumn("tx", F.explode(_tile_range(F.col("xmin"), F.col("xmax"), n,
+                                                     closed_upper))))
     sides = G.box_edges(t0x, t0y, t1x, t1y)
     touches = F.exists(F.col("edges"), lambda e: (
         ((e["ax"] >= t0x) & (e["ax"] <= t1x) & (e["ay"] >= t0y) & (e["ay"] <= t1y))

@@ -71,6 +71,21 @@ def test_holes_multipolygons_and_diagonals(spark):
     assert (10.5, 10.5, 4) not in [(r.x, r.y, r.fid) for r in half.collect()]
 
 
+def test_tiles_carry_only_the_edges_of_their_row(spark):
+    """A made-up ring of 4,000 short edges over 32 rows of tiles, with points on and around it."""
+    ring = [(8 + 7.9 * math.cos(a), 8 + 7.9 * math.sin(a)) for a in (2 * math.pi * i / 4000 for i in range(4000))]
+    text = ", ".join(f"{x!r} {y!r}" for x, y in [*ring, ring[0]])
+    polygons = spark.createDataFrame([(1, f"POLYGON (({text}))")], "fid long, wkt string")
+    tiles = spatial.tile_table(G.with_geometry(polygons, "wkt"), {"fid": "fid"}, spatial.STRICT, 2)
+    sizes = [len(r.edges) for r in tiles.where("edges is not null").collect()]
+    assert sizes and sum(sizes) / len(sizes) < 4000 / 10
+    angles = [0.001 + i / 50 for i in range(314)]
+    points = [(8 + r * math.cos(a), 8 + r * math.sin(a), r < 7.9) for a in angles for r in (7.899, 7.901, 3.0)] + [(*ring[7], False)]
+    found = spatial.points_in_polygons(spark.createDataFrame(points, "x double, y double, within boolean"), polygons, "x", "y",
+                                       {"fid": "fid"}, tiles_per_degree=2).collect()
+    assert len(found) == sum(p[2] for p in points) and all(r.within for r in found)
+
+
 def test_points_outside_keeps_repeats_and_nulls(spark):
     cells = _cells(spark, [(1, SQUARE_A)])
     pts = spark.createDataFrame([(0.5, 0.5), (1.0, 0.5), (1.0, 0.5), (None, 0.5)],
