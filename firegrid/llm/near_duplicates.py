@@ -2,9 +2,9 @@
 
 One permutation scatters a document's shingles over a circle; a second one, shifted by one
 place for each coordinate, gives the whole MinHash signature. Documents that share a band of
-the signature meet in a bucket. A bucket's members are compared with one leader first. Further
-pairs are only compared where that leaves the bucket in several components, so a group of
-thousands of copies costs about as many comparisons as it has members.
+the signature meet in a bucket. A bucket's members are compared with one leader first, so a group
+of thousands of copies costs about as many comparisons as it has members. Where that leaves a
+bucket in several components, members that share a rare shingle are compared across them.
 """
 
 from __future__ import annotations
@@ -28,8 +28,6 @@ WORDS, PERCENT = 5, 75
 #: five coordinates in one of 400,000 cases.
 BANDS, ROWS = 48, 5
 CIRCLE = 1 << 20
-#: Parts of a set that are counted apart to bound what two sets have in common.
-PARTS = 64
 
 
 def shingles(hasher: WordHasher, text: str | None) -> np.ndarray:
@@ -110,18 +108,33 @@ def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         "a", "b", (F.col("common") / total).alias("similarity"), (100 * F.col("common") >= PERCENT * total).alias("linked"))
 
 
-def common_shingles(sets: DataFrame, nodes: DataFrame) -> DataFrame:
-    """For each of the nodes, how many of its shingles at least one other of them holds too.
+def pairs_across(sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of nodes from different components whose sets may be similar; no similar pair is left out.
 
-    Shingles are counted in ``PARTS`` parts by their hash. Two sets have no more in common than
-    the smaller count of each part, which adds up to less than the smaller of both sets.
+    Only shingles that several components hold can be common to such a pair. Each node's are put in
+    one order for all, rarest first. From the first common shingle of a similar pair on, both nodes
+    have at least as many shingles left as the pair needs in common. So nodes only meet at shingles
+    after which enough are left. Records of one template with too many words of their own have
+    none, however many records there are.
+
+    ``nodes`` has ``node``, ``component`` and ``n_shingles``.
     """
-    held = sets.join(nodes, "node").select("node", F.explode("items").alias("item"))
-    repeated = held.groupBy("item").count().where("count > 1").select("item")
-    counts = held.join(repeated, "item").groupBy("node", F.pmod("item", F.lit(PARTS)).cast("int").alias("part")).count()
-    by_part = F.map_from_entries(F.collect_list(F.struct("part", "count")))
-    parts = F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda p: F.coalesce(F.col("by_part")[p], F.lit(0)))
-    return counts.groupBy("node").agg(by_part.alias("by_part")).select("node", parts.alias("common"))
+    held = sets.join(nodes, "node").select("node", "component", "n_shingles", F.explode("items").alias("item"))
+    shared = held.groupBy("item").agg(F.count(F.lit(1)).alias("holders"), F.min("component").alias("low"), F.max("component").alias("high")) \
+        .where("low < high").select("item", "holders")
+    ordered = held.join(shared, "item").groupBy("node", "component", "n_shingles") \
+        .agg(F.sort_array(F.collect_list(F.struct("holders", "item"))).alias("rarest"))
+    # The longer of two similar sets has this share of its shingles in common with the other.
+    enough = F.size("rarest") - F.ceil(F.col("n_shingles") * PERCENT / 100 - 1e-9).cast("int") + 1
+    meeting = stored(ordered.where(enough > 0).select("node", "component", "n_shingles", F.size("rarest").alias("size"), F.posexplode(
+        F.slice("rarest", F.lit(1), enough))).select("node", "component", "n_shingles", (F.col("size") - F.col("pos")).alias("left"), "col.item"),
+        "near-duplicate-meetings")
+    a = meeting.where((100 + PERCENT) * F.col("left") >= 2 * PERCENT * F.col("n_shingles")).alias("a")
+    b = meeting.alias("b")
+    return a.join(b, (F.col("a.item") == F.col("b.item")) & (F.col("a.component") != F.col("b.component"))
+                  & (F.struct("a.n_shingles", "a.node") < F.struct("b.n_shingles", "b.node"))
+                  & ((100 + PERCENT) * F.least("a.left", "b.left") >= PERCENT * (F.col("a.n_shingles") + F.col("b.n_shingles")))) \
+        .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
 
 
 def links_between(texts: DataFrame, classes: DataFrame) -> DataFrame:
@@ -129,9 +142,8 @@ def links_between(texts: DataFrame, classes: DataFrame) -> DataFrame:
 
     A bucket's leader is the member that meets most others in all of its buckets, as the
     original of many edited copies does. All members are compared with it. Where the links
-    found so far leave a bucket in several components, pairs across components are compared as
-    well, but for those that can't be similar: by their sizes, by how many of their shingles
-    others hold at all, or since their distances to the leader differ too much.
+    found so far leave a bucket in several components, its members are compared across components
+    as well, where they meet at a rare shingle.
     """
     buckets = classes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
@@ -149,22 +161,11 @@ def links_between(texts: DataFrame, classes: DataFrame) -> DataFrame:
     near = stored(compared(near, sets), "near-duplicate-pairs")
     links = near.where("linked").select("a", "b")
 
-    placed = members.join(components(links), "node", "left").join(
-        near.select(F.col("a").alias("leader"), F.col("b").alias("node"), "similarity"), ["leader", "node"]) \
-        .select("bucket", "node", "n_shingles", F.coalesce("component", "node").alias("component"), "similarity")
+    placed = members.join(components(links), "node", "left").select("bucket", "node", "n_shingles", F.coalesce("component", "node").alias("component"))
     several = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
         .where("low < high").select("bucket")
-    placed = stored(placed.join(several, "bucket"), "near-duplicate-rest")
-    # Similar sets have more in common than this share of both sizes together.
-    share = PERCENT / (100 + PERCENT) - 1e-9
-    placed = placed.join(common_shingles(sets, placed.select("node").distinct()), "node")
-    a, b = placed.alias("a"), placed.alias("b")
-    most_common = F.aggregate(F.zip_with("a.common", "b.common", lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda total, n: total + n)
-    across = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.node") < F.col("b.node"))
-                    & (F.col("a.component") != F.col("b.component"))
-                    & (F.abs(F.col("a.similarity") - F.col("b.similarity")) <= 1 - PERCENT / 100 + 1e-9)
-                    & (most_common >= share * (F.col("a.n_shingles") + F.col("b.n_shingles")))) \
-        .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+    rest = stored(placed.join(several, "bucket").select("node", "component", "n_shingles").distinct(), "near-duplicate-rest")
+    across = pairs_across(sets, rest)
     return links.union(compared(across, sets).where("linked").select("a", "b"))
 
 

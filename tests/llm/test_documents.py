@@ -314,3 +314,27 @@ def test_contradicting_targets_give_a_warning(spark):
     shares = {"source": {"a": 0.5, "b": 0.5}, "lang": {"en": 0.9, "de": 0.1}, "topic": {"general": 1.0}}
     with pytest.warns(UserWarning, match="misses a target share"):
         mixing.mixed(docs, {d: spark.createDataFrame(list(s.items()), f"{d} string, share double") for d, s in shares.items()})
+
+
+def test_pairs_across_components_lose_no_similar_pair(spark):
+    random = np.random.default_rng(4)
+    pool = [random.choice(400, 40, replace=False) for _ in range(6)]
+    sets = {}
+    for node in range(150):  # edited copies of six sets, some of them similar and some just not
+        base = pool[node % 6]
+        kept = base[random.random(len(base)) > random.uniform(0, 0.3)]
+        sets[node] = set(kept.tolist()) | set(random.integers(400, 420, random.integers(0, 6)).tolist())
+    rows = [(node, node % 50, len(items), sorted(items)) for node, items in sets.items()]
+    table = spark.createDataFrame(rows, "node long, component long, n_shingles long, items array<long>")
+    found = {tuple(sorted(r)) for r in near_duplicates.pairs_across(table.select("node", "items"), table.drop("items")).collect()}
+    similar = {(a, b) for a in sets for b in sets if a < b and a % 50 != b % 50
+               and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    assert len(similar) > 50 and similar <= found
+
+
+def test_records_of_one_template_are_not_compared_in_pairs(spark):
+    # Made-up records: any two share 83 of 100 shingles, a similarity of 0.71.
+    table = spark.range(3000).select(
+        F.col("id").alias("node"), F.col("id").alias("component"), F.lit(100).cast("long").alias("n_shingles"),
+        F.concat(F.sequence(F.lit(-83).cast("long"), F.lit(-1).cast("long")), F.sequence(F.col("id") * 17, F.col("id") * 17 + 16)).alias("items"))
+    assert near_duplicates.pairs_across(table.select("node", "items"), table.drop("items")).count() == 0
