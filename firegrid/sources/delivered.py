@@ -15,26 +15,9 @@ from pyspark.sql import types as T
 
 from firegrid import schemas
 from firegrid.sources.folders import entries
+from firegrid.sources.records import FILE, RECORD, read_fields
 from firegrid.sources.tables import table_path
 
-#: Stands for quoted empty text while reading, which Spark would turn into null.
-EMPTY = "\ue000"
-RECORD, FILE = "_record", "_file"
-
-
-def read_fields(spark: SparkSession, path: str, names: list[str] | None = None, sep: str = ",") -> DataFrame:
-    """Every field as text, by the file's header or, for files without one, by ``names``.
-
-    ``_record`` holds a record whose number of fields is wrong, ``_file`` the file's path.
-    """
-    reader = spark.read.option("sep", sep).option("header", names is None).option("multiLine", True) \
-        .option("escape", '"').option("emptyValue", EMPTY).option("columnNameOfCorruptRecord", RECORD)
-    names = names or reader.csv(path).columns
-    fields = T.StructType([T.StructField(n, T.StringType()) for n in [*names, RECORD]])
-    return reader.schema(fields).csv(path).select(
-        *[F.when(F.col(n) == EMPTY, "").otherwise(F.col(n)).alias(n) for n in names], RECORD,
-        F.col("_metadata.file_path").alias(FILE))
-
 
 def typed(fields: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
     """The rows that fit ``schema``, and the records that don't as ``_file`` and JSON text.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from firegrid import schemas
+from firegrid.sources.records import FILE, RECORD, read_fields
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -65,13 +66,10 @@ def read_points(spark: SparkSession, path: str, x: str | None = None, y: str | N
     Fields of files without a header are named ``_c0``, ``_c1`` and so on. Records without two
     finite coordinates give no point.
     """
-    # Quoted empty text would be read as null; a private character stands for it until then.
-    empty = "\ue000"
-    raw = spark.read.option("sep", sep).option("header", header).option("multiLine", True) \
-        .option("escape", '"').option("emptyValue", empty).csv(path)
+    names = None if header else spark.read.option("sep", sep).option("multiLine", True).option("escape", '"').csv(path).columns
+    raw = read_fields(spark, path, names, sep).drop(RECORD, FILE)
     xs, ys = x or raw.columns[0], y or raw.columns[1]
-    rest = [F.when(F.col(f"`{c}`") != empty, F.col(f"`{c}`")).when(F.col(f"`{c}`") == empty, "").alias(c)
-            for c in raw.columns if c not in (xs, ys)]
+    rest = [F.col(f"`{c}`") for c in raw.columns if c not in (xs, ys)]
     points = raw.select(F.col(f"`{xs}`").try_cast("double").alias("x"), F.col(f"`{ys}`").try_cast("double").alias("y"), *rest)
     finite = [F.abs(c) < float("inf") for c in ("x", "y")]  # NaN counts as larger than infinity
     return points.where(finite[0] & finite[1])

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import json
+from collections import Counter
 
-from firegrid.sources import delivered
+from firegrid.sources import delivered, records
 from firegrid.sources.tables import read_points
 
 
@@ -33,3 +35,25 @@ def test_delivery_loads_by_name_and_sets_broken_records_aside(spark, tmp_path):
 def test_two_points_without_header_are_two_rows(spark, tmp_path):
     (tmp_path / "points.csv").write_text("-117.3,33.6\n-117.2,33.7\n")
     assert {tuple(r) for r in read_points(spark, str(tmp_path / "points.csv")).collect()} == {(-117.3, 33.6), (-117.2, 33.7)}
+
+
+def test_one_file_with_quoted_line_breaks_is_read_by_several_tasks(spark, tmp_path):
+    texts = ["plain", 'two\nlines, "quoted"', "", "\n\n", 'ends with "', "a\r\nb", "é\n" * 40, "x" * 300]
+    rows = [(str(i), texts[i * 7 % 8] if i % 3 else "plain", str(i % 5)) for i in range(3000)]
+    with open(tmp_path / "broken lines.csv", "w", newline="", encoding="utf-8") as f:
+        writer = csv.writer(f, quoting=csv.QUOTE_ALL)
+        writer.writerows([("id", "text", "n"), *rows])
+    # Made-up stray quotes, between which no line break may be taken for part of a field.
+    (tmp_path / "stray.csv").write_text('id,text,n\n-1,a 5" pipe,0\n-2,b,0\n-3,a 6" pipe,0\n')
+    (tmp_path / "lines.csv").write_text('id,text,n\r\n-4,"a ""b""",0\r\n-5,c\r\n')
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        blocks = records.read_lines(spark, str(tmp_path / "broken lines.csv")).select("block").distinct().count()
+        found = records.read_fields(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert blocks > 5
+    assert Counter((r["id"], r["text"], r["n"]) for r in found) == Counter(
+        [*rows, ("-1", 'a 5" pipe', "0"), ("-2", "b", "0"), ("-3", 'a 6" pipe', "0"), ("-4", 'a "b"', "0"), ("-5", "c", None)])
+    assert [r["_record"] for r in found if r["_record"]] == ["-5,c"]
