@@ -66,7 +66,7 @@ def read_fields(spark: SparkSession, path: str, names: list[str] | None = None,
 
     ``_record`` holds a record whose number of fields is wrong, ``_file`` the file's path.
 
-    Two passes over the lines find the files that need more than Spark's split reader: those with
+    A pass over the lines finds the files that need more than Spark's split reader: those with
     line breaks in quoted fields are cut by counting quotes. Where quotes stand within unquoted
     fields or are never closed, counting them would mislead, and one task reads the file.
     """

@@ -1,4 +1,4 @@
-"""Burned vegetation, agreement of instruments and changes between releases, against plain Python."""
+"""Burned vegetation, weather around fires, agreement of instruments and changes between releases, against plain Python."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from firegrid.operators import releases
+from firegrid.operators import interpolation, releases
 from firegrid.operators.agreement import instrument_agreement
 from firegrid.plans import fires
 from firegrid.plans import queries as q
@@ -104,3 +104,37 @@ def test_swapped_releases_swap_the_changes(spark):
     changes = lambda a, b: {(r.Neighbour, r.change) for r in releases.release_changes(a, b).collect()}
     assert changes(old, new) == {(1, "removed"), (3, "changed"), (4, "added")}
     assert changes(new, old) == {(1, "added"), (3, "changed"), (4, "removed")}
+
+
+def test_interpolated_weather(spark, odd):
+    places = {r.fid: (r.centroid_x, r.centroid_y) for r in fires.FireSpreadDataset(spark, odd).parsed_cells.collect()}
+    reports = defaultdict(list)
+    for r in q.station_daily_weather(spark, odd).collect():
+        reports[r.date].append(r)
+    want = {}
+    for day in q.burning_cell_days(spark, odd).collect():
+        x, y = places[day.polygon_id]
+        near = [(math.sqrt((r.station_longitude - x) ** 2 + (r.station_latitude - y) ** 2), r.station_id, r) for r in reports[day.acq_date]
+                if None not in (x, r.station_longitude, r.station_latitude)]
+        near = sorted(n for n in near if n[0] <= 160 / 111)
+        row = {"n_stations": len(near), "wdir": next((r.wdir for _, _, r in near if r.wdir is not None), None)}
+        for name in interpolation.AVERAGED:
+            known = [(d, r[name]) for d, _, r in near if r[name] is not None]
+            row[name] = sum(v / d ** 2 for d, v in known) / sum(1 / d ** 2 for d, _ in known) if known else None
+        want[day.polygon_id, day.acq_date] = row
+    rows = fires.interpolated_fire_weather(spark, odd).collect()
+    assert len(rows) == len(want) and any(r["n_stations"] > 1 for r in want.values())
+    for r in rows:
+        assert {k: v for k, v in r.asDict().items() if k not in ("polygon_id", "acq_date")} == pytest.approx(want[r.polygon_id, r.acq_date])
+
+
+def test_stations_at_the_place_count_alone(spark):
+    # Made-up reports: two stations at the cell, one of them without a temperature, and one beside it.
+    day = dt.date(2020, 1, 1)
+    days = spark.createDataFrame([(1, day), (2, day)], "polygon_id long, acq_date date")
+    around = spark.createDataFrame([(1, "a", 0.0), (1, "b", 0.0), (1, "c", 0.5)], "polygon_id long, station_id string, distance double")
+    weather = spark.createDataFrame([("a", day, 1.0, None, None), ("b", day, None, None, 90.0), ("c", day, 9.0, 0.1, 10.0)],
+                                    "station_id string, date date, tavg double, prcp double, wdir double")
+    weather = weather.selectExpr("*", *[f"cast(null as double) {c}" for c in ("tmin", "tmax", "wspd", "pres")])
+    found = {r.polygon_id: (r.n_stations, r.tavg, r.prcp, r.wdir, r.pres) for r in interpolation.interpolated_weather(days, around, weather).collect()}
+    assert found == {1: (3, 1.0, 0.1, 90.0, None), 2: (0, None, None, None, None)}
