@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from firegrid.operators import interpolation, releases
-from firegrid.operators.agreement import instrument_agreement
+from firegrid.operators.agreement import in_reach, instrument_agreement
 from firegrid.plans import fires
 from firegrid.plans import queries as q
 
@@ -55,6 +55,11 @@ def test_agreement_around_midnight_and_of_odd_times(spark):
     assert {tuple(r)[-2:] for r in found if r["instrument"] == "A"} == {(3, 0)}
 
 
+def test_only_rarer_instruments_are_copied(spark):
+    places = spark.range(1000).selectExpr("id / 300 as longitude", "id / 700 as latitude", "id * 7 as _minute", "if(id < 10, 2, 1) as rank")
+    assert 10 <= in_reach(places).count() <= 270
+
+
 def test_burned_vegetation(spark, odd):
     vintage = lambda year: min(max(year // 2 * 2, 2012), 2020)  # the first and last vintages
     pixels = {(r.x, r.y, r.vintage): (r.fid, r.bands[6]) for r in q.pixel_to_cell(spark, odd).collect() if r.bands and r.bands[6] is not None}
