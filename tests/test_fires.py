@@ -11,7 +11,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from firegrid.operators import events
+from firegrid.operators import events, spread
 from firegrid.plans import fires
 from firegrid.plans import queries as q
 
@@ -116,6 +116,18 @@ def test_long_chain_and_hot_cell(spark):
                      (start + 2 * DAY, 30_000, 1, 1, 2.0), (start, 30_001, 1, 1, 2.0)}
 
 
+def test_days_of_a_pair_share_one_row_of_features(spark):
+    """Every day of a cell and neighbour gets the features, copies and missing neighbours included."""
+    tuples = spark.createDataFrame([(1, 2, 2020, 5), (1, 2, 2020, 6), (1, 2, 2020, 6), (1, 9, 2020, 5), (2, None, 2020, 5)],
+                                   "polygon_id long, Neighbour long, vintage int, day int")
+    features = spark.createDataFrame([(1, 2020, "a"), (2, 2020, "b")], "fid long, vintage int, geometry string") \
+        .selectExpr("*", *[f"fid as {c}" for c in spread.STAT_COLUMNS])
+    joined = spread.attach_features(tuples, features)
+    rows = joined.select("polygon_id", "Neighbour", "day", "geometry", "Neighbour_geometry", "Neighbour_sum").collect()
+    assert sorted(map(str, map(tuple, rows))) == sorted(map(str, [
+        (1, 2, 5, "a", "b", 2), (1, 2, 6, "a", "b", 2), (1, 2, 6, "a", "b", 2), (1, 9, 5, "a", None, None), (2, None, 5, "b", None, None)]))
+
+
 def test_dryness(spark, folder, daily):
     station = {r.fid: r.nearest_station_id for r in q.nearest_station_per_cell(spark, folder).collect()}
     rain = defaultdict(dict)
