@@ -10,7 +10,9 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from firegrid.functions import geometry
 from firegrid.operators import events, spread
 from firegrid.plans import fires
 from firegrid.plans import queries as q
@@ -116,6 +118,11 @@ def test_long_chain_and_hot_cell(spark):
                      (start + 2 * DAY, 30_000, 1, 1, 2.0), (start, 30_001, 1, 1, 2.0)}
 
 
+def test_centroid_sums_each_ring_once(spark):
+    """Its expression holds one sum over vertices and one over rings, so its cost doesn't multiply."""
+    assert str(geometry.centroid(F.col("rings"))).count("aggregate(") == 2
+
+
 def test_days_of_a_pair_share_one_row_of_features(spark):
     """Every day of a cell and neighbour gets the features, copies and missing neighbours included."""
     tuples = spark.createDataFrame([(1, 2, 2020, 5), (1, 2, 2020, 6), (1, 2, 2020, 6), (1, 9, 2020, 5), (2, None, 2020, 5)],
