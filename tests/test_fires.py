@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from firegrid.functions import geometry
 from firegrid.operators import events, spread
+from firegrid.operators.components import connected_components
 from firegrid.plans import fires
 from firegrid.plans import queries as q
 
@@ -118,6 +119,28 @@ def test_long_chain_and_hot_cell(spark):
                      (start + 2 * DAY, 30_000, 1, 1, 2.0), (start, 30_001, 1, 1, 2.0)}
 
 
+def test_components_of_random_links(spark):
+    rng = random.Random(7)
+    pairs = [(rng.randrange(3000), rng.randrange(3000)) for _ in range(1400)] + [(5000, 5000 + i) for i in range(300)]
+    root = {n: n for pair in pairs for n in pair}
+
+    def top(n):
+        while root[n] != n:
+            n = root[n]
+        return n
+
+    for a, b in pairs:
+        root[top(a)] = top(b)
+    found = defaultdict(set)
+    for r in connected_components(spark.createDataFrame(pairs, "a long, b long")).collect():
+        found[r.component].add(r.node)
+    want = defaultdict(set)
+    for n in root:
+        want[top(n)].add(n)
+    assert sorted(map(sorted, found.values())) == sorted(sorted(nodes) for nodes in want.values() if len(nodes) > 1)
+    assert connected_components(spark.createDataFrame([(1, 1)], "a long, b long")).collect() == []
+
+
 def test_centroid_sums_each_ring_once(spark):
     """Its expression holds one sum over vertices and one over rings, so its cost doesn't multiply."""
     assert str(geometry.centroid(F.col("rings"))).count("aggregate(") == 2
