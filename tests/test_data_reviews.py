@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -143,3 +144,26 @@ def test_stations_at_the_place_count_alone(spark):
     weather = weather.selectExpr("*", *[f"cast(null as double) {c}" for c in ("tmin", "tmax", "wspd", "pres")])
     found = {r.polygon_id: (r.n_stations, r.tavg, r.prcp, r.wdir, r.pres) for r in interpolation.interpolated_weather(days, around, weather).collect()}
     assert found == {1: (3, 1.0, 0.1, 90.0, None), 2: (0, None, None, None, None)}
+
+
+def test_weather_meets_by_tile_and_day(spark, monkeypatch):
+    """The same result as from all pairs of cell and station, also when distances come in small blocks."""
+    monkeypatch.setattr(interpolation, "BLOCK", 40)
+    # Made-up places and reports, some at the same place, equally far or without a value.
+    rng, start = random.Random(3), dt.date(2020, 1, 1)
+    value = lambda: rng.choice([None, rng.uniform(-9, 9), 5.0])
+    cells = [(i, rng.randrange(12) / 4, rng.randrange(12) / 4) for i in range(60)] + [(60, 50.0, 50.0), (61, None, None)]
+    places = [(f"s{i}", rng.randrange(12) / 4, rng.randrange(12) / 4) for i in range(25)] + [("lost", None, None)]
+    days = [(i, start + dt.timedelta(rng.randrange(3))) for i, _, _ in cells]
+    measures = ["wdir", *interpolation.AVERAGED]
+    reports = [(name, x, y, start + dt.timedelta(d), *[value() for _ in measures]) for name, x, y in places for d in range(2)]
+    cells = spark.createDataFrame(cells, "fid long, centroid_x double, centroid_y double")
+    days = spark.createDataFrame(days, "polygon_id long, acq_date date")
+    weather = spark.createDataFrame(reports, "station_id string, station_longitude double, station_latitude double, date date, " + ", ".join(f"{c} double" for c in measures))
+    stations = spark.createDataFrame(places, "id string, longitude double, latitude double")
+    pairs = interpolation.interpolated_weather(days, interpolation.stations_around(cells, stations), weather.drop("station_longitude", "station_latitude"))
+    want = {r.polygon_id: r.asDict() for r in pairs.collect()}
+    rows = interpolation.weather_around(days, cells, weather).collect()
+    assert len(rows) == len(want) == 62 and sum(r.n_stations > 1 for r in rows) > 20
+    for r in rows:
+        assert r.asDict() == pytest.approx(want[r.polygon_id])
