@@ -119,6 +119,36 @@ def test_long_chain_and_hot_cell(spark):
                      (start + 2 * DAY, 30_000, 1, 1, 2.0), (start, 30_001, 1, 1, 2.0)}
 
 
+def test_fires_across_blocks(spark):
+    """Blocks of cells are put together apart from each other, and only what touches at their borders is linked after that."""
+    rng, start = random.Random(11), dt.date(2020, 1, 1)
+    cells = [(row * 100 + column, row, column) for row in range(9) for column in range(9)]
+    near = {c: [o for o, r, k in cells if o > c and abs(r - row) < 2 and abs(k - column) < 2] for c, row, column in cells}
+    days = {(c, start + rng.randrange(25) * DAY) for c, _, _ in cells for _ in range(3)}
+    slots = ", ".join(f"neighbour_{i} long" for i in range(1, 9))
+    neighbours = spark.createDataFrame([(c, *others, *[None] * (8 - len(others))) for c, others in near.items()], f"fid long, {slots}")
+    daily = spark.createDataFrame([(*d, 1.0, 1) for d in days], "polygon_id long, acq_date date, frp double, n_detections long")
+    blocks = events.cell_blocks(spark.createDataFrame([(c, k / 32, r / 32) for c, r, k in cells if c != 404], "fid long, centroid_x double, centroid_y double"))
+    assert blocks.select("block").distinct().count() == 9
+    both = defaultdict(set)
+    for c, others in near.items():
+        for other in others:
+            both[c].add(other)
+            both[other].add(c)
+    want = {(c, d): min((day, cell) for cell, day in fire) for fire in grouped(days, both) for c, d in fire}
+    rows = events.event_cell_days(daily, neighbours, blocks).collect()
+    assert {(r.polygon_id, r.acq_date): (r.start_date, r.start_polygon_id) for r in rows} == want and len(rows) == len(want)
+
+
+@pytest.mark.parametrize("few", [0, 300])
+def test_components_in_rounds(spark, few):
+    """Rounds over all tasks and the single task that ends them find the same groups."""
+    rng = random.Random(8)
+    links = spark.createDataFrame([(k * 1000 + rng.randrange(90), k * 1000 + rng.randrange(90)) for k in range(9) for _ in range(400)], "a long, b long")
+    found = connected_components(links, few).collect()
+    assert len({r.component for r in found}) == 9 == len({(r.node // 1000, r.component) for r in found})
+
+
 def test_components_of_random_links(spark):
     rng = random.Random(7)
     pairs = [(rng.randrange(3000), rng.randrange(3000)) for _ in range(1400)] + [(5000, 5000 + i) for i in range(300)]
