@@ -123,8 +123,8 @@ def _averaged(days: pa.Table, reports: pa.Table, radius: float) -> pa.Table:
                 mean = _weighted(weight, values[i], known[i])
                 if here.any():
                     mean = np.where((here & known[i]).any(axis=1), _weighted(here.astype(float), values[i], known[i]), mean)
-            # Rounding must not lead beyond the values reported.
-            found[name][part], missing[name][part] = np.minimum(np.maximum(mean, low), high), ~some
+            # Rounding must not lead beyond the values reported. Adding 0.0 turns -0.0 into 0.0.
+            found[name][part], missing[name][part] = np.minimum(np.maximum(mean, low), high) + 0.0, ~some
         if len(directed):
             far = np.where(near, distance, np.inf)[:, directed]
             nearest = far.argmin(axis=1)
