@@ -276,3 +276,15 @@ def test_parse_summary_flags(spark):
     assert got[3].geometry_type is None and got[3].n_parts is None and not got[3].valid
     assert got[4].valid and got[4].xmax == 1.0
     assert got[5].n_rings is None and not got[5].valid
+
+
+def test_points_pass_by_many_tiles(spark, monkeypatch):
+    """Beyond the bound for a broadcast, points are neither sorted nor lost, however many share a tile."""
+    monkeypatch.setattr(spatial, "DEFAULT_BROADCAST", 0)
+    cells = spark.createDataFrame([(1, "POLYGON ((0 0, 1 0, 1 1, 0 1, 0 0))"), (2, "POLYGON ((1 0, 2 0, 2 1, 1 1, 1 0))")], "fid long, wkt string")
+    points = spark.createDataFrame([(0.5, 0.5)] * 50 + [(1.5, 0.25), (1.0, 0.5), (7.0, 7.0), (None, 1.0)], "x double, y double")
+    inside = spatial.points_in_polygons(points, cells, "x", "y", {"fid": "id"}, tiles_per_degree=2)
+    assert sorted(r.id for r in inside.collect()) == [1] * 50 + [2]
+    for found in (inside,):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
