@@ -284,7 +284,9 @@ def test_points_pass_by_many_tiles(spark, monkeypatch):
     cells = spark.createDataFrame([(1, "POLYGON ((0 0, 1 0, 1 1, 0 1, 0 0))"), (2, "POLYGON ((1 0, 2 0, 2 1, 1 1, 1 0))")], "fid long, wkt string")
     points = spark.createDataFrame([(0.5, 0.5)] * 50 + [(1.5, 0.25), (1.0, 0.5), (7.0, 7.0), (None, 1.0)], "x double, y double")
     inside = spatial.points_in_polygons(points, cells, "x", "y", {"fid": "id"}, tiles_per_degree=2)
+    outside = spatial.points_outside_polygons(points, cells, "x", "y", tiles_per_degree=2)
     assert sorted(r.id for r in inside.collect()) == [1] * 50 + [2]
-    for found in (inside,):
+    assert {tuple(r) for r in outside.collect()} == {(1.0, 0.5), (7.0, 7.0), (None, 1.0)}
+    for found in (inside, outside):
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
