@@ -12,7 +12,7 @@ from firegrid import schemas
 from firegrid.functions import dates as D
 from firegrid.functions import geometry as G
 from firegrid.functions import wind as W
-from firegrid.operators import nearest, spatial, spread, stations, zonal
+from firegrid.operators import audits, nearest, spatial, spread, stations, zonal
 
 SQUARE_A = "POLYGON ((0 0, 1 0, 1 1, 0 1, 0 0))"
 SQUARE_B = "POLYGON ((1 0, 2 0, 2 1, 1 1, 1 0))"
@@ -290,3 +290,10 @@ def test_points_pass_by_many_tiles(spark, monkeypatch):
     for found in (inside, outside):
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_only_repeated_rows_are_compared_whole(spark):
+    rows = [(1, "a", None), (1, "a", None), (1, None, 0.0), (1, None, -0.0), (1, "a", 2.0), (None, None, None), (None, None, None), (None, None, None)]
+    found = audits.duplicate_rows(spark.createDataFrame(rows, "i int, s string, d double"))
+    assert {tuple(r) for r in found.collect()} == {(1, "a", None, 2), (1, None, 0.0, 2), (None, None, None, 3)}
+    assert "LeftSemi" in found._jdf.queryExecution().executedPlan().toString()
