@@ -236,6 +236,16 @@ def test_nearest_station_radius_and_ties(spark):
     assert ties == [(1, "a", True), (1, "b", False)]
 
 
+def test_dense_stations_are_searched_in_small_buckets(spark):
+    points = [(f"s{i:03}", i % 20 / 20, i // 20 / 20) for i in range(400)]
+    stations_df = spark.createDataFrame(points, "id string, longitude double, latitude double")
+    assert nearest._first_side(nearest._station_points(stations_df), nearest.RADIUS_DEGREES) < 0.05
+    cells = spark.createDataFrame([(1, "POLYGON ((0.51 0.52, 0.51 0.53, 0.52 0.53, 0.52 0.52, 0.51 0.52))"),
+                                   (2, "POLYGON ((7 7, 7 8, 8 8, 8 7, 7 7))")], "fid long, wkt string")
+    found = {r.fid: r.station_id for r in nearest.nearest_station_to_polygon(cells, stations_df).collect()}
+    assert found == {1: "s210", 2: "s399"}
+
+
 def test_nearest_to_polygon_inside_is_zero(spark):
     stations_df = _stations(spark, [("in", 0.5, 0.5), ("far", 5.0, 0.5)])
     cells = _cells(spark, [(1, SQUARE_A), (2, "POLYGON ((3 0, 4 0, 4 1, 3 1, 3 0))")])
