@@ -217,6 +217,17 @@ def _stations(spark, rows):
     return spark.createDataFrame(rows, "id string, longitude double, latitude double")
 
 
+def test_cell_days_meet_before_they_are_multiplied_by_neighbours(spark):
+    daily = spark.createDataFrame([(1, dt.date(2020, 5, 1), 2.0), (2, dt.date(2020, 5, 2), 3.0)], "polygon_id long, acq_date date, frp double")
+    slots = ", ".join(f"neighbour_{i} long" for i in range(1, 9))
+    neighbours = spark.createDataFrame([(1, 2, 3) + (None,) * 6], f"fid long, {slots}")
+    blocks = spark.createDataFrame([(1, 7), (2, 7), (3, 8)], "polygon_id long, block long")
+    pairs = spread.spread_pairs(daily, neighbours, daily.select("polygon_id"), blocks)
+    assert sorted((r.polygon_id, r.slot, r.Neighbour, r.Neighbour_frp) for r in pairs.collect()) == [(1, 1, 2, 3.0), (1, 2, 3, 0.0)]
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate inline") < plan.index("Join")
+
+
 def test_nearest_station_radius_and_ties(spark):
     stations_df = _stations(spark, [("b", 1.0, 0.0), ("a", 1.0, 0.0), ("c", 10.0, 0.0)])
     # Squares centred on (0, 0), (8.6, 0) and (8.5, 0).
