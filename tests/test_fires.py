@@ -176,6 +176,14 @@ def test_centroid_sums_each_ring_once(spark):
     assert str(geometry.centroid(F.col("rings"))).count("aggregate(") == 2
 
 
+def test_features_hold_further_columns_of_both_cells(spark):
+    """Places come with the land statistics, so pairs needn't carry them."""
+    tuples = spark.createDataFrame([(1, 2, 2020), (2, 9, 2020)], "polygon_id long, Neighbour long, vintage int")
+    features = spark.createDataFrame([(1, 2020, 0.5), (2, 2020, 1.5)], "fid long, vintage int, centroid_x double")
+    rows = spread.attach_features(tuples, features).select("polygon_id", "centroid_x", "Neighbour_centroid_x").collect()
+    assert sorted(map(tuple, rows)) == [(1, 0.5, 1.5), (2, 1.5, None)]
+
+
 def test_days_of_a_pair_share_one_row_of_features(spark):
     """Every day of a cell and neighbour gets the features, copies and missing neighbours included."""
     tuples = spark.createDataFrame([(1, 2, 2020, 5), (1, 2, 2020, 6), (1, 2, 2020, 6), (1, 9, 2020, 5), (2, None, 2020, 5)],
