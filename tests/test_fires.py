@@ -176,6 +176,11 @@ def test_centroid_sums_each_ring_once(spark):
     assert str(geometry.centroid(F.col("rings"))).count("aggregate(") == 2
 
 
+@pytest.mark.parametrize("query", [q.spread_rate_by_wind_alignment])
+def test_spread_rates_join_no_land_statistics(spark, sf0001, query):
+    assert "_land" not in query(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_features_hold_further_columns_of_both_cells(spark):
     """Places come with the land statistics, so pairs needn't carry them."""
     tuples = spark.createDataFrame([(1, 2, 2020), (2, 9, 2020)], "polygon_id long, Neighbour long, vintage int")
