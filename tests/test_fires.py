@@ -176,7 +176,7 @@ def test_centroid_sums_each_ring_once(spark):
     assert str(geometry.centroid(F.col("rings"))).count("aggregate(") == 2
 
 
-@pytest.mark.parametrize("query", [q.spread_rate_by_wind_alignment])
+@pytest.mark.parametrize("query", [q.spread_rate_by_wind_alignment, q.spread_rate_by_vintage])
 def test_spread_rates_join_no_land_statistics(spark, sf0001, query):
     assert "_land" not in query(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
 
