@@ -15,16 +15,24 @@ def differs(a: Column, b: Column) -> Column:
     return F.coalesce(F.abs(a - b) > ROUNDING * F.greatest(F.abs(a), F.abs(b)), a.isNull() != b.isNull())
 
 
-def release_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+def release_changes(old: DataFrame, new: DataFrame, dealt_by: tuple[str, ...] = ()) -> DataFrame:
     """Pairs that were ``added``, ``removed`` or ``changed``, with both releases' intensities.
 
-    Repeated pairs count once. One shuffle by pair brings both releases together.
+    Repeated pairs count once; a pair that lacks a part of its key matches none of the other release.
+    Both releases are stacked and grouped by pair. ``dealt_by`` names further columns that are equal for
+    equal pairs. Where both releases are already partitioned by these, or by these and parts of the key,
+    pairs are compared in place instead of being shuffled.
     """
+    keys = [*PAIR, *dealt_by, "unmatched"]
+
     def release(pairs: DataFrame, name: str) -> DataFrame:
-        return pairs.groupBy(*PAIR).agg(F.min("frp").alias(f"{name}_frp"), F.min("Neighbour_frp").alias(f"{name}_neighbour_frp"),
-                                        F.lit(True).alias(f"in_{name}"))
+        unmatched = F.when(F.col("polygon_id").isNull() | F.col("acq_date").isNull() | F.col("Neighbour").isNull(), name)
+        return pairs.select(*PAIR, *dealt_by, unmatched.alias("unmatched"), F.col("frp").alias(f"{name}_frp"),
+                            F.col("Neighbour_frp").alias(f"{name}_neighbour_frp"), F.lit(True).alias(f"in_{name}"))
 
+    both = release(old, "old").unionByName(release(new, "new"), allowMissingColumns=True)
+    pairs = both.groupBy(*keys).agg(*[F.min(c).alias(c) for c in both.columns if c not in keys])
     change = F.when(F.col("in_old").isNull(), "added").when(F.col("in_new").isNull(), "removed").when(
         differs(F.col("old_frp"), F.col("new_frp")) | differs(F.col("old_neighbour_frp"), F.col("new_neighbour_frp")), "changed")
-    return release(old, "old").join(release(new, "new"), PAIR, "full").withColumn("change", change).where("change is not null") \
+    return pairs.withColumn("change", change).where("change is not null") \
         .select(*PAIR, "change", "old_frp", "new_frp", "old_neighbour_frp", "new_neighbour_frp")
