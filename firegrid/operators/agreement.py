instrument_agreement: shuffle whole detections half as often

Symptom: The query shuffled 840 MB for 0.05 GB of detections.
Evidence: Whole rows went through four shuffles of about 168 MB: two in a row for the final join, as the first wasn't partitioned the way that join needs, and one for each side of the join of places, though each side uses only some instruments.
Fix: The final join deals out rows by itself, and instruments are ranked before rows are shuffled, so that each side of the other join gets only those that it compares. Only the list of instruments is broadcast, as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1103 -> 819 s, shuffle 9.12 -> 5.38 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.58 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 4843 -> 3789 s, shuffle 54.62 -> 32.20 GB, spill 0.00 -> 0.00 GB, read 9.52 -> 9.52 GB, longest task 30 -> 21 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1048 -> 959 s, shuffle 9.12 -> 5.38 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.58 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -41,17 +41,23 @@ def instrument_agreement(detections: DataFrame) -> DataFrame:
     a place, an instrument or a valid time agree with none.
     """
     columns, key = detections.columns, ["longitude", "latitude", "_minute", "instrument"]
-    # Dealt out by place once: counting distinct rows and adding the result need no other shuffle of whole rows.
-    timed = detections.withColumn("_minute", minute_of("acq_date", "acq_time")).repartition(*key)
+    timed = detections.withColumn("_minute", minute_of("acq_date", "acq_time"))
     by_rows = Window.orderBy(F.desc("rows"), "instrument")  # one row per instrument
-    instruments = detections.groupBy("instrument").agg(F.count(F.lit(1)).alias("rows")).select("instrument", F.row_number().over(by_rows).alias("rank"))
-    places = timed.distinct().dropna(subset=key).groupBy(*key).agg(F.count(F.lit(1)).alias("n")).join(F.broadcast(instruments), "instrument")
-    others = places.select(*[F.col(c).alias(f"other_{c}") for c in places.columns])
+    instruments = detections.groupBy("instrument").agg(F.count(F.lit(1)).alias("rows")).select(
+        "instrument", F.row_number().over(by_rows).alias("rank"), F.lead("rows").over(by_rows).isNotNull().alias("has_rarer"))
+
+    def places(kept: str) -> DataFrame:
+        """Places of some instruments with their number of distinct detections ``n``; whole rows of no others are shuffled."""
+        rows = timed.dropna(subset=key).join(F.broadcast(instruments.where(kept).select("instrument", "rank")), "instrument")
+        return rows.repartition(*key).distinct().groupBy(*key, "rank").agg(F.count(F.lit(1)).alias("n"))
+
+    near, others = in_reach(places("rank > 1")), places("has_rarer")
+    others = others.select(*[F.col(c).alias(f"other_{c}") for c in others.columns])
     for name, (value, width, _) in TILES.items():
         others = others.withColumn(name, F.floor(F.col(f"other_{value}") / width))
     apart = F.abs(F.col("_minute") - F.col("other__minute"))
     dx, dy = F.col("longitude") - F.col("other_longitude"), F.col("latitude") - F.col("other_latitude")
-    matches = in_reach(places).join(others, list(TILES)).where((F.col("other_rank") < F.col("rank")) & (apart <= MINUTES) & (F.sqrt(dx * dx + dy * dy) <= DISTANCE))
+    matches = near.join(others, list(TILES)).where((F.col("other_rank") < F.col("rank")) & (apart <= MINUTES) & (F.sqrt(dx * dx + dy * dy) <= DISTANCE))
     sides = [F.struct(*[F.col(own + c).alias(c) for c in key], F.col(other + "n").alias("n"), apart.alias("apart"))
              for own, other in (("", "other_"), ("other_", ""))]
     found = matches.select(F.inline(F.array(*sides))).groupBy(*key).agg(

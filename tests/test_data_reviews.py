@@ -56,6 +56,18 @@ def test_agreement_around_midnight_and_of_odd_times(spark):
     assert {tuple(r)[-2:] for r in found if r["instrument"] == "A"} == {(3, 0)}
 
 
+def test_agreement_of_several_instruments_shuffles_rows_once_for_the_result(spark):
+    # Made-up detections close together, some without a place, an instrument or a time, and some twice.
+    draw, day = random.Random(5), dt.date(2020, 1, 1)
+    rows = [(draw.choice([0.0, -0.0, 0.004, 0.018, 0.03, None]), draw.choice([0.0, 0.01]), day, draw.choice(["0", "300", "0759", "2359", None]),
+             draw.choice(["A", "A", "A", "B", "B", "C", None]), draw.randrange(3)) for _ in range(300)]
+    df = spark.createDataFrame(rows, "longitude double, latitude double, acq_date date, acq_time string, instrument string, type int")
+    found = instrument_agreement(df)
+    lines = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert not any("Exchange" in above and "Exchange" in below for above, below in zip(lines, lines[1:]))
+    assert Counter(map(tuple, found.collect())) == Counter(agreeing(df.collect()))
+
+
 def test_only_rarer_instruments_are_copied(spark):
     places = spark.range(1000).selectExpr("id / 300 as longitude", "id / 700 as latitude", "id * 7 as _minute", "if(id < 10, 2, 1) as rank")
     assert 10 <= in_reach(places).count() <= 270
