@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,8 +19,19 @@ from firegrid.sources.records import FILE, RECORD, read_fields
 from firegrid.sources.tables import table_path
 
 
-def typed(fields: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
-    """The rows that fit ``schema``, and the records that don't as ``_file`` and JSON text.
+def set_aside(read: DataFrame, wrong: Column, rows: list[Column], record: Column, table: str, rejected: str) -> None:
+    """Write ``rows`` to ``table``, and for what is ``wrong`` its ``_file`` and ``record`` to ``rejected``.
+
+    The files that hold wrong records are noted while the table is written, and only these are read again.
+    """
+    checked, noted = read.withColumn("_wrong", wrong), Observation()
+    checked.observe(noted, F.collect_set(F.when(F.col("_wrong"), F.col(FILE))).alias("files")) \
+        .where(~F.col("_wrong")).select(*rows).write.parquet(table)
+    checked.where(F.col("_wrong") & F.col(FILE).isin(noted.get["files"])).select(FILE, record.alias("record")).write.parquet(rejected)
+
+
+def typed(fields: DataFrame, schema: T.StructType) -> tuple[DataFrame, Column, list[Column], Column]:
+    """Fields, whether a record doesn't fit ``schema``, the typed columns of those that do, and the record as JSON text.
 
     Columns that the files lack are null.
     """
@@ -28,19 +39,16 @@ def typed(fields: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame
     cast = [F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema]
     wrong = reduce(lambda a, b: a | b, [F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull()
                                         for f in schema], F.col(RECORD).isNotNull())
-    return fields.where(~wrong).select(*cast), fields.where(wrong).select(
-        FILE, F.coalesce(RECORD, F.to_json(F.struct(*schema.names))).alias("record"))
+    return fields, wrong, cast, F.coalesce(RECORD, F.to_json(F.struct(*schema.names)))
 
 
-def read_stations(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """The station catalogue from a JSON array, and what doesn't parse of it."""
+def read_stations(spark: SparkSession, path: str) -> tuple[DataFrame, Column, list[Column], Column]:
+    """The station catalogue from a JSON array, with what ``typed`` gives for text."""
     schema = T.StructType([*schemas.WEATHER_STATIONS, T.StructField(RECORD, T.StringType())])
     read = spark.read.schema(schema).option("multiLine", True).option("columnNameOfCorruptRecord", RECORD).json(path) \
         .select("*", F.col("_metadata.file_path").alias(FILE))
     # Spark doesn't read the record column alone; the id is null wherever a record is set.
-    record = F.concat_ws("", RECORD, "id").alias("record")
-    return read.where(F.col(RECORD).isNull()).select(*schemas.WEATHER_STATIONS.names), \
-        read.where(F.col(RECORD).isNotNull()).select(FILE, record)
+    return read, F.col(RECORD).isNotNull(), [F.col(n) for n in schemas.WEATHER_STATIONS.names], F.concat_ws("", RECORD, "id")
 
 
 def load_delivered(spark: SparkSession, folder: str, tables_dir: str) -> dict[str, DataFrame]:
@@ -60,9 +68,8 @@ def load_delivered(spark: SparkSession, folder: str, tables_dir: str) -> dict[st
                                  schemas.CELL_NEIGHBOURS),
         "weather_stations": read_stations(spark, f"{folder}/weather_stations"),
     }
-    for name, (rows, rejected) in loaded.items():
-        rows.write.parquet(table_path(tables_dir, name))
-        rejected.write.parquet(f"{tables_dir}/rejected/{name}")
+    for name, found in loaded.items():
+        set_aside(*found, table_path(tables_dir, name), f"{tables_dir}/rejected/{name}")
     return {name: spark.read.parquet(table_path(tables_dir, name)) for name in loaded}
 
 

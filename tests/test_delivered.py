@@ -7,6 +7,8 @@ import datetime as dt
 import json
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from firegrid.sources import delivered, records
 from firegrid.sources.tables import read_points
 
@@ -32,6 +34,36 @@ def test_delivery_loads_by_name_and_sets_broken_records_aside(spark, tmp_path):
     assert rejected["daily_observations"][0]["_file"].endswith("2012.csv")
 
 
+def test_only_files_with_rejected_records_are_read_again(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "right").write_text("1\n2\n3\n")
+    (tmp_path / "in" / "broken").write_text("4\nx\n")
+    judged = spark.sparkContext.accumulator(0)
+
+    def wrong(value):
+        judged.add(1)
+        return value == "x"
+
+    read, out = records.read_fields(spark, str(tmp_path / "in"), ["value"]), [str(tmp_path / n) for n in ("table", "rejected")]
+    delivered.set_aside(read, F.udf(wrong, "boolean")("value"), [F.col("value")], F.col("value"), *out)
+    assert {r.value for r in spark.read.parquet(out[0]).collect()} == {"1", "2", "3", "4"}
+    assert [(r["_file"].split("/")[-1], r.record) for r in spark.read.parquet(out[1]).collect()] == [("broken", "x")]
+    assert judged.value == 5 + 2
+
+
+def test_deliveries_without_rows_and_with_a_broken_catalogue(spark, tmp_path):
+    src = tmp_path / "in"
+    (src / "daily_observations").mkdir(parents=True)
+    (src / "daily_observations" / "2012.csv").write_text("station_id,date\n")
+    (src / "fire_detections").write_text("latitude,longitude\n")
+    (src / "cell_neighbours").write_text("")
+    (src / "weather_stations").write_text('[{"id": "01000"')
+    tables = delivered.load_delivered(spark, str(src), str(tmp_path / "out"))
+    assert {n: t.count() for n, t in tables.items()} == dict.fromkeys(tables, 0)
+    rejected = {n: [r.record for r in spark.read.parquet(str(tmp_path / "out" / "rejected" / n)).collect()] for n in tables}
+    assert rejected == {n: ['[{"id": "01000"'] if n == "weather_stations" else [] for n in tables}
+
+
 def test_two_points_without_header_are_two_rows(spark, tmp_path):
     (tmp_path / "points.csv").write_text("-117.3,33.6\n-117.2,33.7\n")
     assert {tuple(r) for r in read_points(spark, str(tmp_path / "points.csv")).collect()} == {(-117.3, 33.6), (-117.2, 33.7)}
