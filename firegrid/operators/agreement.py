instrument_agreement: never broadcast places that are copied for each tile

Symptom: With Spark's default settings, the join of places by tile was broadcast for 3 million detections, and a task took 508 MB.
Evidence: Spark's size estimate leaves out that each place in reach is copied for up to eight tiles. Without that broadcast, the largest task took 268 MB.
Fix: The join always shuffles and merges. Whole rows no longer carry the rank of their instrument, which is added to the counted places.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1103 -> 819 s, shuffle 9.12 -> 5.38 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.58 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 4843 -> 3789 s, shuffle 54.62 -> 32.20 GB, spill 0.00 -> 0.00 GB, read 9.52 -> 9.52 GB, longest task 30 -> 21 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1048 -> 959 s, shuffle 9.12 -> 5.38 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.58 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -48,8 +48,9 @@ def instrument_agreement(detections: DataFrame) -> DataFrame:
 
     def places(kept: str) -> DataFrame:
         """Places of some instruments with their number of distinct detections ``n``; whole rows of no others are shuffled."""
-        rows = timed.dropna(subset=key).join(F.broadcast(instruments.where(kept).select("instrument", "rank")), "instrument")
-        return rows.repartition(*key).distinct().groupBy(*key, "rank").agg(F.count(F.lit(1)).alias("n"))
+        ranks = F.broadcast(instruments.where(kept).select("instrument", "rank"))
+        rows = timed.dropna(subset=key).join(ranks, "instrument", "left_semi").repartition(*key).distinct()
+        return rows.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).join(ranks, "instrument")
 
     near, others = in_reach(places("rank > 1")), places("has_rarer")
     others = others.select(*[F.col(c).alias(f"other_{c}") for c in others.columns])
@@ -57,7 +58,8 @@ def instrument_agreement(detections: DataFrame) -> DataFrame:
         others = others.withColumn(name, F.floor(F.col(f"other_{value}") / width))
     apart = F.abs(F.col("_minute") - F.col("other__minute"))
     dx, dy = F.col("longitude") - F.col("other_longitude"), F.col("latitude") - F.col("other_latitude")
-    matches = near.join(others, list(TILES)).where((F.col("other_rank") < F.col("rank")) & (apart <= MINUTES) & (F.sqrt(dx * dx + dy * dy) <= DISTANCE))
+    # Spark's size estimate leaves out that rows in reach are copied for each tile, so it would broadcast too many.
+    matches = near.join(others.hint("merge"), list(TILES)).where((F.col("other_rank") < F.col("rank")) & (apart <= MINUTES) & (F.sqrt(dx * dx + dy * dy) <= DISTANCE))
     sides = [F.struct(*[F.col(own + c).alias(c) for c in key], F.col(other + "n").alias("n"), apart.alias("apart"))
              for own, other in (("", "other_"), ("other_", ""))]
     found = matches.select(F.inline(F.array(*sides))).groupBy(*key).agg(
